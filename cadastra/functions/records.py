@@ -54,37 +54,61 @@ def is_blank(raw: Column, width: int, code_page: str = EBCDIC_US) -> Column:
     return raw == F.lit(bytearray(blank))
 
 
+def digits_only(t: Column) -> Column:
+    """Non-empty text made of the digits 0-9 only (a plain character scan, no regex)."""
+    return (F.length(t) > 0) & (F.translate(t, "0123456789", "") == "")
+
+
+def zoned_text(t: Column, width: int, scale: int = 0, as_type: T.DataType | None = None) -> Column:
+    """Decoded digit text of a ``w.``/``w.d`` field to a number (see :func:`zoned`)."""
+    t = F.trim(t)
+    if scale == 0:
+        target = as_type or (T.LongType() if width <= 18 else T.DecimalType(min(width, 38), 0))
+        whole = T.LongType() if width <= 18 else T.DecimalType(min(width, 38), 0)
+        return F.when(digits_only(t), t.cast(whole).cast(target))
+    dec = T.DecimalType(min(width + 1, 38), scale)
+    no_point = F.translate(t, ".", "")
+    with_point = digits_only(no_point) & (F.length(t) == F.length(no_point) + 1)
+    implied = (t.cast(T.LongType()).cast(T.DecimalType(min(width, 38), 0)) / F.lit(10 ** scale)).cast(dec)
+    v = F.when(digits_only(t), implied).when(with_point, t.try_cast(dec))
+    return v.try_cast(as_type or T.DecimalType(min(width, 38), scale))
+
+
 def zoned(raw: Column, width: int, scale: int = 0, code_page: str = EBCDIC_US,
           as_type: T.DataType | None = None) -> Column:
     """``w.``/``w.d`` digit text: strip blanks; digits (and one '.' when ``scale``) or NULL.
 
     Without a written point the value has ``scale`` implied decimals.
     """
-    t = F.trim(text(raw, code_page))
-    if scale == 0:
-        target = as_type or T.DecimalType(min(width, 38), 0)
-        return F.when(t.rlike("^[0-9]+$"), t.try_cast(target))
-    dec = T.DecimalType(min(width + 1, 38), scale)
-    with_point = t.rlike(r"^[0-9]*\.[0-9]*$") & t.rlike("[0-9]")
-    digits_only = t.rlike("^[0-9]+$")
-    implied = (t.try_cast(T.DecimalType(min(width, 38), 0)) / F.lit(10 ** scale)).try_cast(dec)
-    v = F.when(digits_only, implied).when(with_point, t.try_cast(dec))
-    return v.try_cast(as_type or T.DecimalType(min(width, 38), scale))
+    return zoned_text(text(raw, code_page), width, scale, as_type)
 
 
-def packed(raw: Column, width: int, as_type: T.DataType | None = None) -> Column:
-    """``PDw.`` packed decimal to ``decimal(2w-1, 0)``; NULL on a bad digit or sign nibble."""
-    h = F.hex(raw)
+def packed_hex(h: Column, width: int, as_type: T.DataType | None = None) -> Column:
+    """Hex text (``2w`` characters) of a packed field to ``decimal(2w-1, 0)`` (see :func:`packed`)."""
     n = 2 * width - 1
     digits = F.substring(h, 1, n)
     sign = F.substring(h, n + 1, 1)
-    target = T.DecimalType(n, 0)
-    val = F.when(digits.rlike(f"^[0-9]{{{n}}}$"), digits.try_cast(target))
+    whole = T.LongType() if n <= 18 else T.DecimalType(n, 0)
+    val = F.when(digits_only(digits), digits.cast(whole).cast(T.DecimalType(n, 0)))
     out = (F.when(sign.isin("C", "A", "E", "F"), val)
            .when(sign.isin("D", "B"), -val))
     return out.cast(as_type) if as_type is not None else out
 
 
+def packed(raw: Column, width: int, as_type: T.DataType | None = None) -> Column:
+    """``PDw.`` packed decimal to ``decimal(2w-1, 0)``; NULL on a bad digit or sign nibble."""
+    return packed_hex(F.hex(raw), width, as_type)
+
+
+def single_byte(rec: Column, code_page: str = EBCDIC_US) -> Column:
+    """The whole record re-coded byte for byte into Latin-1 (binary of the same length).
+
+    The code page maps onto the 256 Latin-1 characters, so every byte stays
+    one byte and fields can still be cut by byte position afterwards.
+    """
+    return F.encode(text(rec, code_page), "ISO-8859-1")
+
+
 def strict_date(s: Column, fmt: str = "MM/dd/yyyy") -> Column:
     """``MM/DD/YYYY`` text (blanks stripped) to a date; NULL when malformed or not a real day."""
     t = F.trim(s)

@@ -31,9 +31,28 @@ def rec() -> Column:
 
 def decode_all(records: DataFrame, layout: Layout, fields: list[str] | None = None,
                keep: tuple[str, ...] = ("rec_id", "file_name")) -> DataFrame:
-    """Typed columns for ``fields`` (all fields by default), named as in the layout."""
+    """Typed columns for ``fields`` (all fields by default), named as in the layout.
+
+    Each record is converted to text and to hex once; every field is then a
+    substring of those, which keeps the generated code small for wide layouts.
+    """
     names = fields or [f.name for f in layout.fields]
-    return records.select(*keep, *[layout.decode(rec(), n).alias(n) for n in names])
+    pre = spread(records).select(*keep, "rec", layout.prepare(rec()).alias("_lat"))
+    return pre.selectExpr(*keep, *[f"{layout.field_sql(n)} AS `{n}`" for n in names])
+
+
+def spread(records: DataFrame) -> DataFrame:
+    """Records spread over at least as many tasks as the cluster has cores.
+
+    Decoding a full layout costs far more CPU than reading the bytes, so a
+    scan that yields fewer splits than cores (one large row group, say) is
+    redistributed first. A large input already has many splits and is left
+    as it is, so this never adds a shuffle at scale.
+    """
+    want = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= want:
+        return records
+    return records.repartition(want)
 
 
 def parcel_ids(records: DataFrame) -> DataFrame:
@@ -65,8 +84,7 @@ def condo_value_fields(records: DataFrame) -> DataFrame:
 
 def record_status(records: DataFrame, layout: Layout) -> Column:
     """'bad_length', 'bad_pid', 'bad_packed' (a packed field neither valid nor blank) or 'ok'."""
-    bad_packed = reduce(lambda a, b: a | b, [
-        layout.decode(rec(), f.name).isNull() & ~layout.blank(rec(), f.name) for f in layout.of_kind("packed")])
+    bad_packed = ~F.hex(rec()).rlike(layout.packed_ok_pattern())
     return (F.when(F.length(rec()) != layout.length, "bad_length")
             .when(layout.decode(rec(), "PID").isNull(), "bad_pid")
             .when(bad_packed, "bad_packed").otherwise("ok"))
@@ -86,32 +104,27 @@ def quarantine_split(records: DataFrame, layout: Layout) -> tuple[DataFrame, Dat
 
 
 def packed_field_profile(records: DataFrame, layout: Layout = PARCEL) -> DataFrame:
-    """Per packed field: valid, negative, zero, blank and invalid counts, in one scan.
+    """Per packed field: valid, negative, zero, blank and invalid counts.
 
-    Each record gets one small class code per field; a single aggregation
-    (partial per task, then merged) counts them; the one-row result is turned
-    into one row per field.
+    Each record's hex text is cut into one (field, hex) row per packed field and
+    classified by one shared expression; the aggregation by field runs partially
+    in every task, so the exploded rows never cross the shuffle.
     """
-    fields = layout.of_kind("packed")
-    codes = []
-    for f in fields:
-        v = layout.decode(rec(), f.name)
-        code = (F.when(v < 0, 2).when(v == 0, 3).when(v > 0, 4)
-                .when(layout.blank(rec(), f.name), 1).otherwise(0))
-        codes.append(code.cast("tinyint").alias(f"c{len(codes)}"))
-    c = records.select(*codes)
-    aggs = []
-    for i in range(len(fields)):
-        x = F.col(f"c{i}")
-        aggs += [F.count_if(x >= 2).alias(f"v{i}"), F.count_if(x == 2).alias(f"n{i}"),
-                 F.count_if(x == 3).alias(f"z{i}"), F.count_if(x == 1).alias(f"b{i}"),
-                 F.count_if(x == 0).alias(f"i{i}")]
-    one = c.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(f.name).alias("field"), F.col(f"v{i}").alias("valid"),
-                              F.col(f"n{i}").alias("negative"), F.col(f"z{i}").alias("zero"),
-                              F.col(f"b{i}").alias("blank"), F.col(f"i{i}").alias("invalid"))
-                     for i, f in enumerate(fields)])
-    return one.select(F.inline(rows))
+    h = F.hex(rec())
+    items = F.array(*[F.struct(F.lit(f.name).alias("field"), F.lit(i).alias("_i"),
+                               F.substring(h, 2 * f.pos - 1, 2 * f.width).alias("x"))
+                      for i, f in enumerate(layout.of_kind("packed"))])
+    long = records.select(F.inline(items))
+    x = F.col("x")
+    valid = x.rlike("^[0-9]+[A-F]$")
+    g = long.groupBy("_i", "field").agg(
+        F.count_if(valid).alias("valid"),
+        F.count_if(x.rlike("^[0-9]*[1-9][0-9]*[BD]$")).alias("negative"),
+        F.count_if(x.rlike("^0+[A-F]$")).alias("zero"),
+        F.count_if(x.rlike("^(40)+$")).alias("blank"),
+        F.count(F.lit(1)).alias("_n"))
+    return g.orderBy("_i").select("field", "valid", "negative", "zero", "blank",
+                                  (F.col("_n") - F.col("valid") - F.col("blank")).alias("invalid"))
 
 
 def resent_record_check(records: DataFrame) -> DataFrame:

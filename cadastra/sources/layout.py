@@ -19,6 +19,7 @@ from functools import lru_cache
 from importlib import resources
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import records as R
@@ -102,6 +103,75 @@ class Layout:
             return R.packed(raw, f.width, as_type)
         return R.zoned(raw, f.width, f.scale, code_page, as_type or f.spark_type)
 
+    def decode_prepared(self, latin: Column, rec: Column, name: str, as_type: T.DataType | None = None) -> Column:
+        """Typed value of one field, with text fields cut from the record re-coded once.
+
+        ``latin`` is :meth:`prepare` of the record (one byte per character, so
+        slicing stays by byte position); packed fields are read from ``rec``.
+        Decoding many fields this way translates each record once.
+        """
+        f = self[name]
+        if f.kind == "packed":
+            return R.packed(R.field_bytes(rec, f.pos, f.width), f.width, as_type)
+        t = F.decode(R.field_bytes(latin, f.pos, f.width), "ISO-8859-1")
+        if f.kind == "char":
+            return t.cast(as_type) if as_type is not None else t
+        return R.zoned_text(t, f.width, f.scale, as_type or f.spark_type)
+
+    def field_sql(self, name: str, latin: str = "_lat", rec: str = "rec") -> str:
+        """The same decoding as :meth:`decode_prepared`, as one SQL expression.
+
+        Used for wide projections: one parser call per field instead of many
+        column-building calls, with identical results.
+        """
+        f = self[name]
+        if f.kind == "packed":
+            n = 2 * f.width - 1
+            h = f"hex(substr({rec}, {f.pos}, {f.width}))"
+            d = f"substr({h}, 1, {n})"
+            whole = "BIGINT" if n <= 18 else f"DECIMAL({n},0)"
+            ok = f"(length({d}) > 0 AND translate({d}, '0123456789', '') = '')"
+            v = f"CAST(CAST({d} AS {whole}) AS DECIMAL({n},0))"
+            sign = f"substr({h}, {n + 1}, 1)"
+            return (f"CASE WHEN {ok} AND {sign} IN ('C','A','E','F') THEN {v} "
+                    f"WHEN {ok} AND {sign} IN ('D','B') THEN -{v} END")
+        t = f"decode(substr({latin}, {f.pos}, {f.width}), 'ISO-8859-1')"
+        if f.kind == "char":
+            return t
+        t = f"trim({t})"
+        digits = f"(length({t}) > 0 AND translate({t}, '0123456789', '') = '')"
+        if f.scale == 0:
+            whole = "BIGINT" if f.width <= 18 else f"DECIMAL({f.width},0)"
+            target = f.spark_type.simpleString()
+            return f"CASE WHEN {digits} THEN CAST(CAST({t} AS {whole}) AS {target}) END"
+        nop = f"translate({t}, '.', '')"
+        point = f"(length({nop}) > 0 AND translate({nop}, '0123456789', '') = '' AND length({t}) = length({nop}) + 1)"
+        w, d = f.width, f.scale
+        implied = f"CAST(CAST(CAST({t} AS BIGINT) AS DECIMAL({w},0)) / {10 ** d} AS DECIMAL({w + 1},{d}))"
+        written = f"TRY_CAST({t} AS DECIMAL({w + 1},{d}))"
+        return f"TRY_CAST(CASE WHEN {digits} THEN {implied} WHEN {point} THEN {written} END AS DECIMAL({w},{d}))"
+
+    @staticmethod
+    def prepare(rec: Column, code_page: str = R.EBCDIC_US) -> Column:
+        """The record re-coded to Latin-1 bytes for :meth:`decode_prepared`."""
+        return R.single_byte(rec, code_page)
+
+    def packed_ok_pattern(self) -> str:
+        """Regex over the record's hex text: every packed field is valid or all blank.
+
+        Other fields are skipped by position, so one regex checks a whole record.
+        """
+        parts, gap = [], 0
+        for f in self.fields:
+            if f.kind != "packed":
+                gap += 2 * f.width
+                continue
+            if gap:
+                parts.append(f".{{{gap}}}")
+                gap = 0
+            parts.append(f"(?:[0-9]{{{2 * f.width - 1}}}[A-F]|(?:40){{{f.width}}})")
+        return "^" + "".join(parts)
+
     def blank(self, rec: Column, name: str, code_page: str = R.EBCDIC_US) -> Column:
         f = self[name]
         return R.is_blank(R.field_bytes(rec, f.pos, f.width), f.width, code_page)
