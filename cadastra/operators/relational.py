@@ -98,19 +98,22 @@ def keyed_update(target: DataFrame, updates: DataFrame, key: str, check: bool =
 
     Every non-key column of ``updates`` replaces the target's, a NULL included
     (this is a replacement, not a patch). With ``check`` the update must name
-    each key at most once and only keys present in the target; the checks run
-    as two small aggregate jobs and raise :class:`KeyedUpdateError`.
+    each key at most once and only keys present in the target; both checks
+    run as one aggregate job (one result row) and raise :class:`KeyedUpdateError`.
     """
     upd_cols = [c for c in updates.columns if c != key]
     missing = [c for c in upd_cols if c not in target.columns]
     if missing:
         raise KeyedUpdateError(f"update columns not in target: {missing}")
     if check:
-        dup = updates.groupBy(key).count().filter("count > 1").limit(1).count()
-        if dup:
+        per_key = updates.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        present = target.select(key).distinct().withColumn("_present", F.lit(True))
+        verdict = (per_key.join(present, key, "left")
+                   .agg(F.max("_n").alias("most"), F.count_if(F.col("_present").isNull()).alias("missing"))
+                   .first())
+        if verdict is not None and (verdict["most"] or 0) > 1:
             raise KeyedUpdateError(f"update names a {key} more than once")
-        unmatched = updates.join(target.select(key), on=key, how="left_anti").limit(1).count()
-        if unmatched:
+        if verdict is not None and verdict["missing"]:
             raise KeyedUpdateError(f"update names a {key} missing from the target")
     u = updates.select(F.col(key).alias("_ukey"), F.lit(True).alias("_hit"),
                        *[F.col(c).alias(f"_u_{c}") for c in upd_cols])

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.records import strict_date
+from ..functions.records import digits_only, strict_date
 from ..sources.layout import RECORD_LENGTH, Layout, load_layout
 
 PARCEL = load_layout("parcel")
@@ -106,22 +106,25 @@ def quarantine_split(records: DataFrame, layout: Layout) -> tuple[DataFrame, Dat
 def packed_field_profile(records: DataFrame, layout: Layout = PARCEL) -> DataFrame:
     """Per packed field: valid, negative, zero, blank and invalid counts.
 
-    Each record's hex text is cut into one (field, hex) row per packed field and
+    Each record is cut into one (field, hex of its bytes) row per packed field and
     classified by one shared expression; the aggregation by field runs partially
     in every task, so the exploded rows never cross the shuffle.
     """
-    h = F.hex(rec())
     items = F.array(*[F.struct(F.lit(f.name).alias("field"), F.lit(i).alias("_i"),
-                               F.substring(h, 2 * f.pos - 1, 2 * f.width).alias("x"))
+                               F.hex(layout.raw(rec(), f.name)).alias("x"))
                       for i, f in enumerate(layout.of_kind("packed"))])
-    long = records.select(F.inline(items))
+    long = spread(records).select(F.inline(items))
     x = F.col("x")
-    valid = x.rlike("^[0-9]+[A-F]$")
+    n = F.length(x)
+    digits = F.substring(x, F.lit(1), n - 1)
+    sign = F.substring(x, n, F.lit(1))
+    valid = digits_only(digits) & sign.isin("A", "B", "C", "D", "E", "F")
+    zero = valid & (F.translate(digits, "0", "") == "")
+    negative = valid & sign.isin("B", "D") & ~zero
+    blank = x == F.repeat(F.lit("40"), (n / 2).cast("int"))
     g = long.groupBy("_i", "field").agg(
-        F.count_if(valid).alias("valid"),
-        F.count_if(x.rlike("^[0-9]*[1-9][0-9]*[BD]$")).alias("negative"),
-        F.count_if(x.rlike("^0+[A-F]$")).alias("zero"),
-        F.count_if(x.rlike("^(40)+$")).alias("blank"),
+        F.count_if(valid).alias("valid"), F.count_if(negative).alias("negative"),
+        F.count_if(zero).alias("zero"), F.count_if(blank).alias("blank"),
         F.count(F.lit(1)).alias("_n"))
     return g.orderBy("_i").select("field", "valid", "negative", "zero", "blank",
                                   (F.col("_n") - F.col("valid") - F.col("blank")).alias("invalid"))

@@ -36,7 +36,8 @@ def rebuild_catalog(spark: SparkSession, t: Tables, store: OutputStore | None =
     published = store.save_and_reload("published_table_list", C.published_table_list(all_tables))
     order = [F.col("database").asc_nulls_last(), F.col("schema").asc_nulls_last(), F.col("table_name").asc_nulls_last()]
     store.write_csv("published_table_list_csv", with_row_number(published, order), null_value="", single_file=True)
-    base = X.crosswalk_base(wh, prod, C.latest_refresh_per_table(t.refresh_log))
+    base = store.save_and_reload("warehouse_crosswalk_base",
+                                 X.crosswalk_base(wh, prod, C.latest_refresh_per_table(t.refresh_log)))
     crosswalk = store.save_and_reload("warehouse_crosswalk", X.warehouse_crosswalk(base, check=True))
     cw_order = [F.col("fdw_name").asc_nulls_last(), F.col("last_update").asc_nulls_last()]
     store.write_csv("warehouse_crosswalk_csv",

@@ -179,7 +179,8 @@ def _crosswalk_export(spark, crosswalk: DataFrame, name: str) -> DataFrame:
 def warehouse_crosswalk(spark, base_dir):
     t = _t(spark, base_dir)
     store = OutputStore(spark)
-    out = store.save_and_reload("warehouse_crosswalk", X.warehouse_crosswalk(_crosswalk_base(t), check=True))
+    base = store.save_and_reload("warehouse_crosswalk_base", _crosswalk_base(t))
+    out = store.save_and_reload("warehouse_crosswalk", X.warehouse_crosswalk(base, check=True))
     _crosswalk_export(spark, out, "warehouse_crosswalk_csv")
     return out
 
@@ -198,7 +199,8 @@ def crosswalk_summary_by_db(spark, base_dir):
 
 def row_numbered_export(spark, base_dir):
     t = _t(spark, base_dir)
-    cw = X.warehouse_crosswalk(_crosswalk_base(t), check=True)
+    base = OutputStore(spark).save_and_reload("warehouse_crosswalk_base", _crosswalk_base(t))
+    cw = X.warehouse_crosswalk(base, check=True)
     numbered = _crosswalk_export(spark, cw, "crosswalk_export")
     return numbered
 
