@@ -66,7 +66,7 @@ class OutputStore:
         path = self.new_version(name)
         out = df.coalesce(1) if single_file else df
         (out.write.mode("errorifexists").option("header", True)
-            .option("nullValue", null_value).option("emptyValue", '""').csv(path))
+            .option("nullValue", null_value).option("emptyValue", '""').option("escape", '"').csv(path))
         return path
 
     def read_parquet(self, name: str) -> DataFrame:
