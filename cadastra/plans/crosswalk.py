@@ -147,3 +147,16 @@ def history_table_pairs(src_columns: DataFrame) -> DataFrame:
     return j.select("hist_name", "current_name", "hist_cols", "current_cols",
                     F.coalesce("has_date_key", F.lit(False)).alias("has_date_key"),
                     (F.col("hist_cols") == F.col("current_cols") + 1).alias("one_more"))
+
+
+def refresh_name_collisions(latest_refresh: DataFrame) -> DataFrame:
+    """Warehouse view names whose latest production load exists under more than one schema.
+
+    The crosswalk joins refresh rows by name only, so each such name appears
+    once per schema there; this lists them with their schemas and dates.
+    """
+    g = latest_refresh.groupBy("fdw_name").agg(
+        F.count(F.lit(1)).alias("schemas"),
+        F.array_join(F.array_sort(F.collect_set("schema_nm")), ", ").alias("schema_names"),
+        F.count_distinct(F.to_date("last_update")).alias("dates"))
+    return g.filter(F.col("schemas") > 1)

@@ -350,3 +350,45 @@ def condo_change_rollup(condo_records: DataFrame) -> DataFrame:
 
 def record_length_ok(records: DataFrame, layout: Layout) -> Column:
     return F.length(rec()) == RECORD_LENGTH[layout.name]
+
+
+# condo value snapshots: last-year tentative/final and current tentative/final
+CONDO_SNAPSHOTS = ["OT", "OF", "T", "F"]
+# the condo file's value identity changed on this date: before it FMV = FMVB + FMVL
+CONDO_FULL_IDENTITY_FROM = "2012-01-18"
+
+
+def condo_file_date(file_name: Column) -> Column:
+    ymd = F.regexp_extract(file_name, r"\.D([0-9]{6})", 1)
+    return F.when(ymd != "", F.try_to_date(ymd, "yyMMdd"))
+
+
+def condo_fmv_identity_check(condo_records: DataFrame) -> DataFrame:
+    """Condo value identity by file date: FMVB + SPFEATVAL + OUTBLGVAL + FMVL, or FMVB + FMVL for older files.
+
+    ``rule`` tells which form applied ('full', or 'early' for files dated
+    before 2012-01-18); a file without a date takes the full form.
+    """
+    d = CONDO.decode
+    fd = condo_file_date(F.col("file_name"))
+    early = F.coalesce(fd < F.lit(CONDO_FULL_IDENTITY_FROM).cast("date"), F.lit(False))
+    full_parts = d(rec(), "FMVB") + d(rec(), "SPFEATVAL") + d(rec(), "OUTBLGVAL") + d(rec(), "FMVL")
+    early_parts = d(rec(), "FMVB") + d(rec(), "FMVL")
+    s = condo_records.select(
+        "rec_id", d(rec(), "PID", "bigint").alias("pid"), fd.alias("file_date"),
+        F.when(early, "early").otherwise("full").alias("rule"), d(rec(), "FMV", "decimal(11,0)").alias("fmv"),
+        F.when(early, early_parts).otherwise(full_parts).cast("decimal(12,0)").alias("parts"))
+    diff = (F.col("fmv") - F.col("parts")).cast("decimal(13,0)")
+    return s.select("rec_id", "pid", "file_date", "rule", "fmv", "parts", diff.alias("diff"), (diff == 0).alias("ok"))
+
+
+def condo_taxable_value_check(condo_records: DataFrame) -> DataFrame:
+    """Condo billable value = assessed total - exempt total, per record and snapshot."""
+    items = []
+    for s in CONDO_SNAPSHOTS:
+        avt, ext, txbl = (CONDO.decode(rec(), f"{s}{x}") for x in ("AVT", "EXT", "TXBL"))
+        items.append(F.struct(F.lit(s).alias("snapshot"), avt.alias("avt"), ext.alias("ext"), txbl.alias("txbl")))
+    long = condo_records.select("rec_id", CONDO.decode(rec(), "PID", "bigint").alias("pid"), F.inline(F.array(*items)))
+    billable = (F.col("avt") - F.col("ext")).cast("decimal(12,0)")
+    return long.select("rec_id", "pid", "snapshot", "avt", "ext", "txbl", billable.alias("billable"),
+                       (F.col("txbl") == billable).alias("ok"))

@@ -193,6 +193,10 @@ def history_name_groups(spark, base_dir):
     return X.history_name_groups(_crosswalk_base(_t(spark, base_dir)))
 
 
+def refresh_name_collisions(spark, base_dir):
+    return X.refresh_name_collisions(C.latest_refresh_per_table(_t(spark, base_dir).refresh_log))
+
+
 def crosswalk_summary_by_db(spark, base_dir):
     return X.crosswalk_summary(X.warehouse_crosswalk(_crosswalk_base(_t(spark, base_dir)), check=False))
 
@@ -431,6 +435,14 @@ def condo_change_rollup(spark, base_dir):
     return R.condo_change_rollup(_t(spark, base_dir).condo_records)
 
 
+def condo_fmv_identity_check(spark, base_dir):
+    return R.condo_fmv_identity_check(_t(spark, base_dir).condo_records)
+
+
+def condo_taxable_value_check(spark, base_dir):
+    return R.condo_taxable_value_check(_t(spark, base_dir).condo_records)
+
+
 def condo_lot_summary(spark, base_dir):
     return R.condo_lot_summary(_t(spark, base_dir).condo_lots)
 

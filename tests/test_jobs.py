@@ -112,3 +112,23 @@ def test_layout_revision_drops_retired_fields(spark, sf001):
     assert late.filter(F.col("SUBBCAT").isNotNull()).count() == 0
     assert out.filter(F.col("file_date").isNull()).count() == 0
     assert pc.sum(pc.is_null(pq.read_table(os.path.join(sf001, "parcel_records.parquet")).column("rec"))).as_py() == 0
+
+
+def test_older_files_use_older_rules(spark, sf0001):
+    # file names below are made up for the test: the same records relabelled as older extract files
+    from cadastra.plans.records import condo_fmv_identity_check
+    from cadastra.plans.revisions import decode_as_of_file_date
+
+    condo = spark.read.parquet(os.path.join(sf0001, "condo_records.parquet"))
+    old = condo.withColumn("file_name", F.lit("CONDO.D110616"))
+    rules = {r.rule for r in condo_fmv_identity_check(old).select("rule").distinct().collect()}
+    assert rules == {"early"}
+    assert {r.rule for r in condo_fmv_identity_check(condo).select("rule").distinct().collect()} == {"full"}
+
+    parcel = spark.read.parquet(os.path.join(sf0001, "parcel_records.parquet"))
+    p2012 = decode_as_of_file_date(parcel.withColumn("file_name", F.lit("EXT.D120901")))
+    # fields added after the file date read as NULL; retired ones are still read
+    assert p2012.filter(F.col("HTLKEY").isNotNull() | F.col("OLDTTXBLFLG").isNotNull()).count() == 0
+    assert p2012.filter(F.col("FMVB").isNotNull()).count() > 0
+    assert p2012.filter(F.col("SUBBCAT").isNotNull()).count() == p2012.count()
+    assert {str(r.layout_revision) for r in p2012.select("layout_revision").distinct().collect()} == {"2012-05-04"}

@@ -373,3 +373,37 @@ def test_full_decode_matches_python(spark, sf0001):
         for n in B.PARCEL:
             want = B.field(r["rec"], B.PARCEL, n)
             assert (g[n] is None and want is None) or g[n] == want, (r["rec_id"], n, g[n], want)
+
+
+@FOLDERS
+def test_condo_fmv_identity_check(spark, folder):
+    import re
+    exp = []
+    for r in B.rows(folder, "condo_records"):
+        def f(n, rec=r["rec"]):
+            return B.field(rec, B.CONDO, n)
+        m = re.search(r"\.D([0-9]{6})", r["file_name"])
+        fd = dt.datetime.strptime(m.group(1), "%y%m%d").date() if m else None
+        early = fd is not None and fd < dt.date(2012, 1, 18)
+        names = ["FMVB", "FMVL"] if early else ["FMVB", "SPFEATVAL", "OUTBLGVAL", "FMVL"]
+        ps = [f(n) for n in names]
+        parts = None if any(p is None for p in ps) else sum(ps)
+        fmv = f("FMV")
+        diff = None if fmv is None or parts is None else fmv - parts
+        exp.append((r["rec_id"], f("PID"), fd, "early" if early else "full", fmv, parts, diff,
+                    None if diff is None else diff == 0))
+    check(Q.condo_fmv_identity_check(spark, folder), exp)
+
+
+@FOLDERS
+def test_condo_taxable_value_check(spark, folder):
+    exp = []
+    for r in B.rows(folder, "condo_records"):
+        for s in ("OT", "OF", "T", "F"):
+            def f(n, rec=r["rec"], s=s):
+                return B.field(rec, B.CONDO, s + n)
+            avt, ext, txbl = f("AVT"), f("EXT"), f("TXBL")
+            bill = None if avt is None or ext is None else avt - ext
+            exp.append((r["rec_id"], B.field(r["rec"], B.CONDO, "PID"), s, avt, ext, txbl, bill,
+                        None if txbl is None or bill is None else txbl == bill))
+    check(Q.condo_taxable_value_check(spark, folder), exp)
