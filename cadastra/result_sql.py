@@ -12,7 +12,7 @@ from importlib import resources
 _PACKAGES = ["cadastra.plans", "cadastra.operators"]
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     out: dict[str, str] = {}
     for pkg in _PACKAGES:
         for entry in resources.files(pkg).iterdir():

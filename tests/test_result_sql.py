@@ -5,12 +5,12 @@ import os
 import pytest
 
 from cadastra import queries as Q
-from cadastra.reference_sql import reference_sql
+from cadastra.result_sql import result_sql
 
 from .compare import diff, duckdb_connection, run_duckdb
 from .conftest import data_root
 
-SQL = reference_sql()
+SQL = result_sql()
 
 
 def _folders():
