@@ -132,3 +132,25 @@ def approx_filter_bounds(df: DataFrame, rsd: float = 0.02) -> DataFrame:
 def search_highlight(df: DataFrame, column: str, query: str | None, out: str = "highlighted") -> DataFrame:
     """Matching rows with each searched word wrapped in ``<mark>`` tags."""
     return column_search(df, column, query).withColumn(out, highlight(F.col(column), query))
+
+
+def shrink_range(bounds: DataFrame, selection: dict[str, tuple]) -> DataFrame:
+    """Range selections clipped to new filter bounds, one row per column of ``bounds``.
+
+    ``bounds`` has ``column``, ``min_value`` and ``max_value`` (as from
+    :func:`filter_bounds`, numbers as text); ``selection`` maps a column to the
+    user's (low, high). A selection inside the new bounds is kept; the part
+    outside is cut to the bounds; a column without a selection takes the
+    bounds themselves.
+    """
+    lo_map = F.create_map(*[x for c, (lo, _) in selection.items() for x in (F.lit(c), F.lit(float(lo)))]) \
+        if selection else F.create_map().cast("map<string,double>")
+    hi_map = F.create_map(*[x for c, (_, hi) in selection.items() for x in (F.lit(c), F.lit(float(hi)))]) \
+        if selection else F.create_map().cast("map<string,double>")
+    mn = F.col("min_value").cast("double")
+    mx = F.col("max_value").cast("double")
+    lo = F.element_at(lo_map, F.col("column"))
+    hi = F.element_at(hi_map, F.col("column"))
+    return bounds.select("column", mn.alias("min_value"), mx.alias("max_value"),
+                         F.least(F.greatest(F.coalesce(lo, mn), mn), mx).alias("low"),
+                         F.greatest(F.least(F.coalesce(hi, mx), mx), mn).alias("high"))

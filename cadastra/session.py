@@ -40,13 +40,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir``, the folder the cluster names for this.
-    Only when the setting is absent (a laptop or a test) is a fresh local folder
-    created and registered, so that jobs still have somewhere to write.
+    Only in local mode, when the setting is absent (a laptop or a test), is a
+    fresh local folder created and registered; a cluster without the setting
+    is an error, since a machine-local folder would not survive a lost executor.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder of the cluster")
         d = tempfile.mkdtemp(prefix="cadastra-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)

@@ -158,3 +158,24 @@ def test_strict_dates(spark):
                                 ("          ",), (" 02/29/2024 ",)], "s string")
     got = [r.d for r in df.select(R.strict_date(F.col("s")).alias("d")).collect()]
     assert got == [dt.date(2025, 4, 24), None, None, None, None, None, dt.date(2024, 2, 29)]
+
+
+def test_display_formats(spark):
+    from cadastra.functions import display as D
+
+    df = spark.createDataFrame([(1234.567,), (-5.0,), (None,), (0.125,)], "x double")
+    r = df.select(D.format_currency(F.col("x")).alias("c"), D.format_round(F.col("x"), 1).alias("r"),
+                  D.format_significant(F.col("x"), 2).alias("s"), D.format_percent(F.col("x"), 1).alias("p"),
+                  D.with_affix(F.col("x"), "~", " sf").alias("a")).collect()
+    assert [x.c for x in r] == ["$1,234.57", "-$5.00", None, "$0.13"]
+    assert [x.r for x in r] == ["1,234.6", "-5.0", None, "0.1"]
+    assert [x.s for x in r] == [1200.0, -5.0, None, 0.13]
+    assert [x.p for x in r] == ["123,456.7%", "-500.0%", None, "12.5%"]
+    assert r[1].a == "~-5.0 sf"
+
+
+def test_shrink_range_keeps_selection_inside_bounds(spark):
+    bounds = spark.createDataFrame([("a", "0", "100"), ("b", "10", "20"), ("c", "5", "6")],
+                                   "column string, min_value string, max_value string")
+    got = {r.column: (r.low, r.high) for r in L.shrink_range(bounds, {"a": (20, 150), "b": (12, 15)}).collect()}
+    assert got == {"a": (20.0, 100.0), "b": (12.0, 15.0), "c": (5.0, 6.0)}
