@@ -179,3 +179,29 @@ def test_shrink_range_keeps_selection_inside_bounds(spark):
                                    "column string, min_value string, max_value string")
     got = {r.column: (r.low, r.high) for r in L.shrink_range(bounds, {"a": (20, 150), "b": (12, 15)}).collect()}
     assert got == {"a": (20.0, 100.0), "b": (12.0, 15.0), "c": (5.0, 6.0)}
+
+
+def test_merged_column_dictionary_priorities(spark):
+    from cadastra.plans.dictionary import merged_column_dictionary
+
+    # made-up catalog rows and notes for the test
+    cols = spark.createDataFrame(
+        [("EDW", "C", "S", "VW_PTS_A", "X", 1, "varchar", None, None),
+         ("EDW", "C", "S", "VW_PTS_A", "Y", 2, "int", None, None),
+         ("EDW", "C", "S", "VW_PTS_A", "Z", 3, "int", None, None),
+         ("EDW", "C", "S", "VW_PTS_A", "W", 4, "int", None, None),
+         ("PROD", "C", "S", "VW_PTS_A", "X", 1, "int", None, None)],
+        "source_system string, table_catalog string, table_schema string, table_name string, column_name string, "
+        "ordinal_position int, data_type string, char_max_length int, numeric_precision int")
+    notes = spark.createDataFrame(
+        [(1, "USRFIELD", "S", "VW_PTS_A", "X", "d", "User label"),
+         (2, "PARDAT", "S", "VW_PTS_A", "X", "d", "Sheet label"),
+         (3, "MANUAL", "S", "VW_PTS_A", "X", "Another note", "m"),
+         (4, "PARDAT", "S", "VW_PTS_A", "Y", "d", "Sheet only"),
+         (5, "LAYOUT", "S", "VW_PTS_A", "Z", "Layout text", "l"),
+         (6, "MANUAL", "s", "VW_PTS_A", "W", "Other owner", "m")],
+        "note_id long, note_source string, owner string, table_name string, column_name string, "
+        "description string, field_label string")
+    got = {r.column_name: (r.description, r.source) for r in merged_column_dictionary(cols, notes).collect()}
+    assert got == {"X": ("Another note", "manual"), "Y": ("Sheet only", "user_field"),
+                   "Z": ("Layout text", "layout"), "W": (None, None)}

@@ -407,3 +407,68 @@ def test_condo_taxable_value_check(spark, folder):
             exp.append((r["rec_id"], B.field(r["rec"], B.CONDO, "PID"), s, avt, ext, txbl, bill,
                         None if txbl is None or bill is None else txbl == bill))
     check(Q.condo_taxable_value_check(spark, folder), exp)
+
+
+@FOLDERS
+def test_taxable_basis_by_flag(spark, folder):
+    exp = []
+    for r in B.rows(folder, "parcel_records"):
+        for s in ("OLDT", "OLDF", "NEWT", "NEWF"):
+            def f(n, rec=r["rec"], s=s):
+                return B.field(rec, B.PARCEL, s + n)
+            flag = f("TXBLFLG").strip(" ")
+            trans = None if f("AVT") is None or f("EXT") is None else f("AVT") - f("EXT")
+            act = None if f("AAVT") is None or f("AEXT") is None else f("AAVT") - f("AEXT")
+            basis, kind = {"T": (trans, "transitional"), "A": (act, "actual")}.get(flag, (None, None))
+            txbl = f("TXBL")
+            exp.append((r["rec_id"], pid_of(r["rec"]), s, flag, trans, act, kind, basis, txbl,
+                        None if txbl is None or basis is None else txbl == basis))
+    check(Q.taxable_basis_by_flag(spark, folder), exp)
+
+
+@FOLDERS
+def test_condo_change_rollup(spark, folder):
+    stages = {"tentative": "", "change_by_notice": "I", "final": "F", "remission": "R"}
+    acc = {}
+    for r in B.rows(folder, "condo_records"):
+        def f(n, rec=r["rec"]):
+            return B.field(rec, B.CONDO, n)
+        for stage, x in stages.items():
+            key = (f("BORO"), f("CONDNO"), stage)
+            a = acc.setdefault(key, {"records": 0, "sums": {}, "cnt": [0, 0, 0]})
+            a["records"] += 1
+            vals = {"eq_land": f(f"AV{x}EQLL"), "eq_total": f(f"AV{x}EQLT"), "dec_land": f(f"AV{x}DECL"),
+                    "inc_land": f(f"AV{x}INCL"), "dec_total": f(f"AV{x}DECT"), "inc_total": f(f"AV{x}INCT")}
+            for k, v in vals.items():
+                if v is not None:
+                    a["sums"][k] = a["sums"].get(k, 0) + v
+                else:
+                    a["sums"].setdefault(k, None)
+            for i, k in enumerate(("eq_total", "dec_total", "inc_total")):
+                a["cnt"][i] += int((vals[k] or 0) != 0)
+    got = {(r.boro, r.condno, r.stage): r for r in Q.condo_change_rollup(spark, folder).collect()}
+    assert set(got) == set(acc)
+    for key, a in acc.items():
+        g = got[key]
+        assert g.records == a["records"]
+        for k, v in a["sums"].items():
+            assert g[k] == v, (key, k)
+        assert (g.cnt_eq, g.cnt_dec, g.cnt_inc) == tuple(a["cnt"])
+        it, dt_ = a["sums"]["inc_total"], a["sums"]["dec_total"]
+        assert g.net_phys == (None if it is None or dt_ is None else it - dt_)
+
+
+@FOLDERS
+def test_class_dependent_source(spark, folder):
+    from cadastra.plans.records import CLASS_DEPENDENT_FIELDS
+    out = {r.rec_id: r for r in Q.class_dependent_source(spark, folder).collect()}
+    for r in B.rows(folder, "parcel_records"):
+        bc = B.field(r["rec"], B.PARCEL, "BC").strip(" ")
+        module = None if bc == "" else ("CDU" if bc.startswith("R") else
+                                        "RES" if bc.startswith(("A", "B", "C0")) else "COM")
+        g = out[r["rec_id"]]
+        assert g.module == module, (bc, g.module)
+        for n, by in CLASS_DEPENDENT_FIELDS.items():
+            src = by.get(module) if module else None
+            assert g[f"{n.lower()}_from"] == src
+            assert g[n.lower()] == (B.field(r["rec"], B.PARCEL, n) if src else None)
