@@ -32,6 +32,8 @@ REFRESH_LOG_SCHEMA = T.StructType([
     T.StructField("logged_at", T.TimestampType()), T.StructField("rows_loaded", T.LongType()),
 ])
 LATEST_KEY = ["db_nm", "schema_nm", "table_nm"]
+# micro-batch key sets up to this many ids are broadcast to the history scan
+BROADCAST_IDS_MAX = 2_000_000
 
 
 def _tag(source: str) -> str:
@@ -135,10 +137,18 @@ def stream_incremental_load(spark: SparkSession, source: str, store: OutputStore
         if batch_id in done:
             return
         earlier = [done[b] for b in sorted(done) if b < batch_id]
-        history = _read_batches(spark, earlier, REFRESH_LOG_SCHEMA).select("log_id")
-        new = batch.dropDuplicates(["log_id"]).join(history, "log_id", "left_anti")
-        new.select(*REFRESH_LOG_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
-            _attempt_dir(store, name, batch_id))
+        rows = batch.dropDuplicates(["log_id"]).persist()
+        try:
+            ids = rows.select("log_id")
+            history = _read_batches(spark, earlier, REFRESH_LOG_SCHEMA).select("log_id")
+            # the history is filtered by this batch's ids; the ids are broadcast only when their count is checked small
+            small = ids.count() <= BROADCAST_IDS_MAX
+            seen = history.join(F.broadcast(ids) if small else ids, "log_id", "left_semi")
+            new = rows.join(seen, "log_id", "left_anti")
+            new.select(*REFRESH_LOG_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
+                _attempt_dir(store, name, batch_id))
+        finally:
+            rows.unpersist()
 
     q = (read_log_stream(spark, source, max_files).writeStream.option("checkpointLocation", ckpt)
          .foreachBatch(merge).trigger(availableNow=True).start())
