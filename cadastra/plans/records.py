@@ -211,7 +211,17 @@ def extract_violation_summary(parcel_records: DataFrame) -> DataFrame:
     tc = F.trim(PARCEL.decode(rec(), "TC"))
     bc = F.trim(PARCEL.decode(rec(), "BC"))
     rules["population"] = ~F.coalesce((tc == "3") | (bc == "R0"), F.lit(False))
-    flags = parcel_records.select(*[c.alias(f"r{i}") for i, c in enumerate(rules.values())])
+    return rule_summary(parcel_records, rules)
+
+
+def rule_summary(records: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """One row per rule: records breaking it, records where it is unknown (NULL), and all records.
+
+    All rules are counted in one scan and one global aggregation (partial
+    counts per task, one row after the shuffle); the single result row is then
+    turned into one row per rule.
+    """
+    flags = records.select(*[c.alias(f"r{i}") for i, c in enumerate(rules.values())])
     aggs = [F.count(F.lit(1)).alias("records")]
     for i in range(len(rules)):
         aggs += [F.count_if(~F.col(f"r{i}")).alias(f"b{i}"), F.count_if(F.col(f"r{i}").isNull()).alias(f"u{i}")]
@@ -363,6 +373,15 @@ def condo_file_date(file_name: Column) -> Column:
     return F.when(ymd != "", F.try_to_date(ymd, "yyMMdd"))
 
 
+def condo_fmv_parts(file_date: Column) -> tuple[Column, Column]:
+    """(early, parts): whether the file predates the full identity, and the sum of value parts for its form."""
+    d = CONDO.decode
+    early = F.coalesce(file_date < F.lit(CONDO_FULL_IDENTITY_FROM).cast("date"), F.lit(False))
+    full_parts = d(rec(), "FMVB") + d(rec(), "SPFEATVAL") + d(rec(), "OUTBLGVAL") + d(rec(), "FMVL")
+    early_parts = d(rec(), "FMVB") + d(rec(), "FMVL")
+    return early, F.when(early, early_parts).otherwise(full_parts)
+
+
 def condo_fmv_identity_check(condo_records: DataFrame) -> DataFrame:
     """Condo value identity by file date: FMVB + SPFEATVAL + OUTBLGVAL + FMVL, or FMVB + FMVL for older files.
 
@@ -371,13 +390,11 @@ def condo_fmv_identity_check(condo_records: DataFrame) -> DataFrame:
     """
     d = CONDO.decode
     fd = condo_file_date(F.col("file_name"))
-    early = F.coalesce(fd < F.lit(CONDO_FULL_IDENTITY_FROM).cast("date"), F.lit(False))
-    full_parts = d(rec(), "FMVB") + d(rec(), "SPFEATVAL") + d(rec(), "OUTBLGVAL") + d(rec(), "FMVL")
-    early_parts = d(rec(), "FMVB") + d(rec(), "FMVL")
+    early, parts = condo_fmv_parts(fd)
     s = condo_records.select(
         "rec_id", d(rec(), "PID", "bigint").alias("pid"), fd.alias("file_date"),
         F.when(early, "early").otherwise("full").alias("rule"), d(rec(), "FMV", "decimal(11,0)").alias("fmv"),
-        F.when(early, early_parts).otherwise(full_parts).cast("decimal(12,0)").alias("parts"))
+        parts.cast("decimal(12,0)").alias("parts"))
     diff = (F.col("fmv") - F.col("parts")).cast("decimal(13,0)")
     return s.select("rec_id", "pid", "file_date", "rule", "fmv", "parts", diff.alias("diff"), (diff == 0).alias("ok"))
 
@@ -392,3 +409,20 @@ def condo_taxable_value_check(condo_records: DataFrame) -> DataFrame:
     billable = (F.col("avt") - F.col("ext")).cast("decimal(12,0)")
     return long.select("rec_id", "pid", "snapshot", "avt", "ext", "txbl", billable.alias("billable"),
                        (F.col("txbl") == billable).alias("ok"))
+
+
+def condo_extract_violation_summary(condo_records: DataFrame) -> DataFrame:
+    """Condo records breaking each condo value rule, and records where the check is unknown.
+
+    Rules: the value identity in the form of the file's date (see
+    ``condo_fmv_identity_check``), billable value = assessed - exempt for the
+    four snapshots, and the file population (no tax class 3).
+    """
+    d = CONDO.decode
+    _, parts = condo_fmv_parts(condo_file_date(F.col("file_name")))
+    rules = {"fmv_identity": d(rec(), "FMV", "decimal(11,0)") == parts}
+    for snap in CONDO_SNAPSHOTS:
+        avt, ext, txbl = (d(rec(), f"{snap}{x}") for x in ("AVT", "EXT", "TXBL"))
+        rules[f"txbl_{snap}"] = txbl == (avt - ext)
+    rules["population"] = ~F.coalesce(F.trim(d(rec(), "TC")) == "3", F.lit(False))
+    return rule_summary(condo_records, rules)

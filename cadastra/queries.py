@@ -443,6 +443,10 @@ def condo_taxable_value_check(spark, base_dir):
     return R.condo_taxable_value_check(_t(spark, base_dir).condo_records)
 
 
+def condo_extract_violation_summary(spark, base_dir):
+    return R.condo_extract_violation_summary(_t(spark, base_dir).condo_records)
+
+
 def condo_lot_summary(spark, base_dir):
     return R.condo_lot_summary(_t(spark, base_dir).condo_lots)
 

@@ -472,3 +472,26 @@ def test_class_dependent_source(spark, folder):
             src = by.get(module) if module else None
             assert g[f"{n.lower()}_from"] == src
             assert g[n.lower()] == (B.field(r["rec"], B.PARCEL, n) if src else None)
+
+
+@FOLDERS
+def test_condo_extract_violation_summary(spark, folder):
+    import re
+    recs = B.rows(folder, "condo_records")
+    oks = defaultdict(list)
+    for r in recs:
+        def f(n, rec=r["rec"]):
+            return B.field(rec, B.CONDO, n)
+        m = re.search(r"\.D([0-9]{6})", r["file_name"])
+        early = m is not None and dt.datetime.strptime(m.group(1), "%y%m%d").date() < dt.date(2012, 1, 18)
+        ps = [f(n) for n in (["FMVB", "FMVL"] if early else ["FMVB", "SPFEATVAL", "OUTBLGVAL", "FMVL"])]
+        fmv = f("FMV")
+        oks["fmv_identity"].append(None if fmv is None or None in ps else fmv == sum(ps))
+        for s in ("OT", "OF", "T", "F"):
+            avt, ext, txbl = f(s + "AVT"), f(s + "EXT"), f(s + "TXBL")
+            oks[f"txbl_{s}"].append(None if None in (avt, ext, txbl) else txbl == avt - ext)
+        tc = f("TC")
+        oks["population"].append(tc is None or tc.strip(" ") != "3")
+    n = len(recs)
+    exp = [(k, sum(v is False for v in vs), sum(v is None for v in vs), n) for k, vs in oks.items()]
+    check(Q.condo_extract_violation_summary(spark, folder), exp, ["rule", "broken", "unknown", "records"])
