@@ -62,6 +62,32 @@ def subarea_current_lines(subareas: DataFrame) -> DataFrame:
                       F.col("_b.updated_at").alias("updated_at"), "copies")
 
 
+def subarea_resend_summary(subareas: DataFrame) -> DataFrame:
+    """Per parcel with re-sent sub-area lines: how many lines were re-sent and how far apart the copies came.
+
+    Copies are grouped as in ``subarea_current_lines``. ``resent_lines`` counts
+    copy groups of two or more, ``extra_copies`` the rows beyond the first of
+    each group, ``max_copies`` the largest group; the gap of a group is the time
+    from its first to its last copy (NULL when no copy has a time), summarised
+    per parcel as the smallest and largest gap in seconds; ``last_resend_at`` is
+    the latest copy time among re-sent groups. Both steps are aggregations with
+    a partial step before the shuffle, so a parcel holding a large share of the
+    lines is reduced in every map task.
+    """
+    groups = normalized_subareas(subareas).groupBy(*LINE_KEY).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("updated_at").alias("first_at"),
+        F.max("updated_at").alias("last_at"))
+    resent = groups.filter(F.col("copies") > 1).withColumn(
+        "gap", F.unix_micros(F.col("last_at")) - F.unix_micros(F.col("first_at")))
+    per_pid = resent.groupBy("pid").agg(
+        F.count(F.lit(1)).alias("resent_lines"), F.sum(F.col("copies") - 1).alias("extra_copies"),
+        F.max("copies").alias("max_copies"), F.min("gap").alias("_min_gap"), F.max("gap").alias("_max_gap"),
+        F.max("last_at").alias("last_resend_at"))
+    secs = [(F.col(f"_{m}_gap").cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)").alias(f"{m}_gap_seconds")
+            for m in ("min", "max")]
+    return per_pid.select("pid", "resent_lines", "extra_copies", "max_copies", *secs, "last_resend_at")
+
+
 def garage_units_pivot(outbuildings: DataFrame) -> DataFrame:
     """Garage units per parcel in the extract's five garage fields (0 without lines)."""
     code = strip_upper(F.col("ob_code"))

@@ -321,6 +321,10 @@ def subarea_current_lines(spark, base_dir):
     return D.subarea_current_lines(_t(spark, base_dir).parcel_subareas)
 
 
+def subarea_resend_summary(spark, base_dir):
+    return D.subarea_resend_summary(_t(spark, base_dir).parcel_subareas)
+
+
 def hotel_keys_rooms(spark, base_dir):
     return D.hotel_keys_rooms(_t(spark, base_dir).parcel_subareas)
 

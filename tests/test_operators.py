@@ -205,3 +205,21 @@ def test_merged_column_dictionary_priorities(spark):
     got = {r.column_name: (r.description, r.source) for r in merged_column_dictionary(cols, notes).collect()}
     assert got == {"X": ("Another note", "manual"), "Y": ("Sheet only", "user_field"),
                    "Z": ("Layout text", "layout"), "W": (None, None)}
+
+
+def test_subarea_resend_summary_edge_rows(spark):
+    from cadastra.plans.details import subarea_resend_summary
+    t0 = dt.datetime(2024, 1, 1, 0, 0, 0)
+    rows = [
+        (1, 10, " off ", 100, "A", 1, t0),
+        (2, 10, "OFF", 100, "A", 1, t0 + dt.timedelta(seconds=90, microseconds=5)),  # copy after blank/case strip
+        (3, 10, "OFF", 100, "A", 1, None),                                         # third copy, no time
+        (4, 10, "RET", None, None, None, None),                                    # copies with NULL keys ...
+        (5, 10, "RET", None, None, None, None),                                    # ... and no times
+        (6, 10, "GAR", 50, "A", 2, t0),                                            # single line
+        (7, 11, "STO", 20, "B", 1, t0),                                            # parcel without copies
+    ]
+    df = spark.createDataFrame(rows, "area_id long, pid long, sub_code string, gross_area long, unit_type string, "
+                                     "units int, updated_at timestamp")
+    got = [tuple(r) for r in subarea_resend_summary(df).collect()]
+    assert got == [(10, 2, 3, 3, Decimal("90.000005"), Decimal("90.000005"), t0 + dt.timedelta(seconds=90, microseconds=5))]
