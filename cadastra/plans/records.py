@@ -130,6 +130,34 @@ def packed_field_profile(records: DataFrame, layout: Layout = PARCEL) -> DataFra
                                   (F.col("_n") - F.col("valid") - F.col("blank")).alias("invalid"))
 
 
+def zoned_field_profile(records: DataFrame, layout: Layout = PARCEL) -> DataFrame:
+    """Per digit-text (``w.``/``w.d``) field: numeric, zero, blank and invalid counts.
+
+    ``blank`` is a field that is empty once spaces are stripped; ``invalid`` is
+    non-blank text that is not a number of the field's format. Every field is
+    decoded once per record in one wide projection, then each record yields one
+    small (field, flags) row per field, counted with a partial aggregation.
+    """
+    fields = layout.of_kind("zoned")
+    lat = spread(records).select("rec", layout.prepare(rec()).alias("_lat"))
+    exprs = []
+    for i, f in enumerate(fields):
+        t = f"trim(decode(substr(_lat, {f.pos}, {f.width}), 'ISO-8859-1'))"
+        exprs += [f"{layout.field_sql(f.name)} AS `v{i}`", f"length({t}) = 0 AS `b{i}`"]
+    decoded = lat.selectExpr(*exprs)
+    items = F.array(*[F.struct(F.lit(f.name).alias("field"), F.lit(i).alias("_i"),
+                               F.col(f"v{i}").isNotNull().alias("ok"),
+                               F.coalesce(F.col(f"v{i}") == 0, F.lit(False)).alias("zero"),
+                               F.col(f"b{i}").alias("blank"))
+                      for i, f in enumerate(fields)])
+    long = decoded.select(F.inline(items))
+    g = long.groupBy("_i", "field").agg(
+        F.count_if("ok").alias("numeric"), F.count_if("zero").alias("zero"),
+        F.count_if("blank").alias("blank"), F.count(F.lit(1)).alias("_n"))
+    return g.orderBy("_i").select("field", "numeric", "zero", "blank",
+                                  (F.col("_n") - F.col("numeric") - F.col("blank")).alias("invalid"))
+
+
 def resent_record_check(records: DataFrame) -> DataFrame:
     """Parcels sent in more than one record; ``contents`` = distinct record bytes (by SHA-256)."""
     r = records.select("rec_id", "file_name", PARCEL.decode(rec(), "PID", "bigint").alias("pid"),

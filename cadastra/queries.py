@@ -398,6 +398,10 @@ def packed_field_profile(spark, base_dir):
     return R.packed_field_profile(_t(spark, base_dir).parcel_records)
 
 
+def zoned_field_profile(spark, base_dir):
+    return R.zoned_field_profile(_t(spark, base_dir).parcel_records)
+
+
 def resent_record_check(spark, base_dir):
     return R.resent_record_check(_t(spark, base_dir).parcel_records)
 

@@ -101,6 +101,20 @@ def test_packed_field_profile(spark, folder):
     check(Q.packed_field_profile(spark, folder), exp, ["field", "valid", "negative", "zero", "blank", "invalid"])
 
 
+@FOLDERS
+def test_zoned_field_profile(spark, folder):
+    recs = [r["rec"] for r in B.rows(folder, "parcel_records")]
+    exp = []
+    for n, (_, _, kind, _) in B.PARCEL.items():
+        if kind != "zoned":
+            continue
+        vals = [B.field(rec, B.PARCEL, n) for rec in recs]
+        blank = sum(1 for rec in recs if B.text(B.raw(rec, B.PARCEL, n)).strip(" ") == "")
+        valid = [v for v in vals if v is not None]
+        exp.append((n, len(valid), sum(v == 0 for v in valid), blank, len(recs) - len(valid) - blank))
+    check(Q.zoned_field_profile(spark, folder), exp, ["field", "numeric", "zero", "blank", "invalid"])
+
+
 @FOLDERS
 def test_resent_record_check(spark, folder):
     g = defaultdict(list)
