@@ -389,6 +389,27 @@ def test_full_decode_matches_python(spark, sf0001):
             assert (g[n] is None and want is None) or g[n] == want, (r["rec_id"], n, g[n], want)
 
 
+@pytest.mark.parametrize("table, query, layout, fields", [
+    ("parcel_records", Q.parcel_extract_decode, B.PARCEL, 372),
+    ("condo_records", Q.condo_extract_decode, B.CONDO, 327),
+], ids=["parcel", "condo"])
+def test_full_decode_on_odd_rows(spark, table, query, layout, fields):
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    df = query(spark, folder)
+    assert len(df.columns) == 2 + fields
+    got = {r["rec_id"]: r for r in df.collect()}
+    rows = B.rows(folder, table)
+    assert len(got) == len({r["rec_id"] for r in rows})
+    for r in rows:
+        g = got[r["rec_id"]]
+        assert g["file_name"] == r["file_name"]
+        for n in layout:
+            want = B.field(r["rec"], layout, n)
+            assert (g[n] is None and want is None) or g[n] == want, (r["rec_id"], n, g[n], want)
+
+
 @FOLDERS
 def test_condo_fmv_identity_check(spark, folder):
     import re
