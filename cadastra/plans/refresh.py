@@ -35,17 +35,17 @@ def rebuild_catalog(spark: SparkSession, t: Tables, store: OutputStore | None =
     store.write_csv("all_tables_list_csv", all_tables, null_value="")
     published = store.save_and_reload("published_table_list", C.published_table_list(all_tables))
     order = [F.col("database").asc_nulls_last(), F.col("schema").asc_nulls_last(), F.col("table_name").asc_nulls_last()]
-    store.write_csv("published_table_list_csv", with_row_number(published, order), null_value="", single_file=True)
+    store.write_csv("published_table_list_csv", with_row_number(published, order), null_value="")
     base = store.save_and_reload("warehouse_crosswalk_base",
                                  X.crosswalk_base(wh, prod, C.latest_refresh_per_table(t.refresh_log)))
     crosswalk = store.save_and_reload("warehouse_crosswalk", X.warehouse_crosswalk(base, check=True))
     cw_order = [F.col("fdw_name").asc_nulls_last(), F.col("last_update").asc_nulls_last()]
     store.write_csv("warehouse_crosswalk_csv",
                     with_row_number(crosswalk, cw_order).select("row_num", *X.CROSSWALK_COLUMNS),
-                    null_value="", single_file=True)
+                    null_value="")
     dictionary = store.save_and_reload("prod_column_dictionary",
                                        N.prod_column_dictionary(cols, t.src_keys, t.field_notes))
-    store.write_csv("prod_column_dictionary_csv", dictionary, null_value="NA", single_file=True)
+    store.write_csv("prod_column_dictionary_csv", dictionary, null_value="NA")
     outputs = [("prod_table_catalog", prod), ("warehouse_table_catalog", wh), ("archive_table_catalog", arch),
                ("all_tables_list", all_tables), ("published_table_list", published),
                ("warehouse_crosswalk", crosswalk), ("prod_column_dictionary", dictionary)]

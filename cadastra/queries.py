@@ -154,7 +154,7 @@ def all_tables_list(spark, base_dir):
 def _published_export(spark, published: DataFrame) -> None:
     order = [F.col("database").asc_nulls_last(), F.col("schema").asc_nulls_last(), F.col("table_name").asc_nulls_last()]
     numbered = with_row_number(published, order, "row_num")
-    OutputStore(spark).write_csv("published_table_list_csv", numbered, null_value="", single_file=True)
+    OutputStore(spark).write_csv("published_table_list_csv", numbered, null_value="")
 
 
 def published_table_list(spark, base_dir):
@@ -172,7 +172,7 @@ def _crosswalk_export(spark, crosswalk: DataFrame, name: str) -> DataFrame:
     order = [F.col("fdw_name").asc_nulls_last(), F.col("last_update").asc_nulls_last()]
     numbered = with_row_number(crosswalk, order, "row_num").select("row_num", *X.CROSSWALK_COLUMNS)
     store = OutputStore(spark)
-    store.write_csv(name, numbered, null_value="", single_file=True)
+    store.write_csv(name, numbered, null_value="")
     return numbered
 
 
@@ -213,7 +213,7 @@ def prod_column_dictionary(spark, base_dir):
     t = _t(spark, base_dir)
     store = OutputStore(spark)
     out = store.save_and_reload("prod_column_dictionary", _prod_dictionary(t))
-    store.write_csv("prod_column_dictionary_csv", out, null_value="NA", single_file=True)
+    store.write_csv("prod_column_dictionary_csv", out, null_value="NA")
     return out
 
 

@@ -57,15 +57,15 @@ class OutputStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def write_csv(self, name: str, df: DataFrame, null_value: str = "", single_file: bool = False) -> str:
+    def write_csv(self, name: str, df: DataFrame, null_value: str = "") -> str:
         """CSV with a header; ``null_value`` is how a missing value is written.
 
-        ``single_file`` is meant for the small published lists (one row per
-        catalog table); large tables stay one file per partition.
+        One file per partition, never funnelled through a single task. A sorted
+        input (the numbered exports) is written as part files in sort order, so
+        reading the parts by name gives the rows in order.
         """
         path = self.new_version(name)
-        out = df.coalesce(1) if single_file else df
-        (out.write.mode("errorifexists").option("header", True)
+        (df.write.mode("errorifexists").option("header", True)
             .option("nullValue", null_value).option("emptyValue", '""').option("escape", '"').csv(path))
         return path
 

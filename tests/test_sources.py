@@ -68,3 +68,44 @@ def test_published_csv_round_trip(spark, sf001):
     raw = spark.read.option("header", True).csv(path)
     assert raw.columns[0] == "row_num"
     assert sorted(int(r.row_num) for r in raw.collect()) == list(range(1, published.count() + 1))
+
+
+def test_numbered_export_parts_are_in_row_order(spark, sf001):
+    import csv
+    import glob
+
+    Q.published_table_list(spark, sf001)
+    from urllib.parse import urlparse
+
+    path = urlparse(OutputStore(spark).latest("published_table_list_csv")).path
+    parts = sorted(glob.glob(os.path.join(path, "part-*.csv")))
+    nums = []
+    for p in parts:
+        with open(p, newline="") as fh:
+            nums += [int(r["row_num"]) for r in csv.DictReader(fh)]
+    assert nums == list(range(1, len(nums) + 1))
+    assert len(nums) > 0
+
+
+def test_numbered_export_over_many_parts(spark):
+    import csv
+    import glob
+    from urllib.parse import urlparse
+
+    from cadastra.operators.relational import with_row_number
+
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        df = spark.range(0, 5000, numPartitions=8).select((F.col("id") * 7919 % 5000).alias("k"))
+        path = urlparse(OutputStore(spark).write_csv("numbered_parts_check", with_row_number(df, [F.col("k")]))).path
+    finally:
+        spark.conf.set(key, before)
+    parts = sorted(glob.glob(os.path.join(path, "part-*.csv")))
+    assert len(parts) > 1
+    rows = []
+    for p in parts:
+        with open(p, newline="") as fh:
+            rows += [(int(r["row_num"]), int(r["k"])) for r in csv.DictReader(fh)]
+    assert rows == [(i + 1, i) for i in range(5000)]
