@@ -402,6 +402,14 @@ def zoned_field_profile(spark, base_dir):
     return R.zoned_field_profile(_t(spark, base_dir).parcel_records)
 
 
+def condo_packed_field_profile(spark, base_dir):
+    return R.packed_field_profile(_t(spark, base_dir).condo_records, R.CONDO)
+
+
+def condo_zoned_field_profile(spark, base_dir):
+    return R.zoned_field_profile(_t(spark, base_dir).condo_records, R.CONDO)
+
+
 def resent_record_check(spark, base_dir):
     return R.resent_record_check(_t(spark, base_dir).parcel_records)
 

@@ -102,17 +102,39 @@ def test_packed_field_profile(spark, folder):
 
 
 @FOLDERS
-def test_zoned_field_profile(spark, folder):
-    recs = [r["rec"] for r in B.rows(folder, "parcel_records")]
+@pytest.mark.parametrize("table, query, layout", [
+    ("parcel_records", Q.zoned_field_profile, B.PARCEL),
+    ("condo_records", Q.condo_zoned_field_profile, B.CONDO),
+], ids=["parcel", "condo"])
+def test_zoned_field_profile(spark, folder, table, query, layout):
+    recs = [r["rec"] for r in B.rows(folder, table)]
     exp = []
-    for n, (_, _, kind, _) in B.PARCEL.items():
+    for n, (_, _, kind, _) in layout.items():
         if kind != "zoned":
             continue
-        vals = [B.field(rec, B.PARCEL, n) for rec in recs]
-        blank = sum(1 for rec in recs if B.text(B.raw(rec, B.PARCEL, n)).strip(" ") == "")
+        vals = [B.field(rec, layout, n) for rec in recs]
+        blank = sum(1 for rec in recs if B.text(B.raw(rec, layout, n)).strip(" ") == "")
         valid = [v for v in vals if v is not None]
         exp.append((n, len(valid), sum(v == 0 for v in valid), blank, len(recs) - len(valid) - blank))
-    check(Q.zoned_field_profile(spark, folder), exp, ["field", "numeric", "zero", "blank", "invalid"])
+    assert len(exp) >= 100
+    check(query(spark, folder), exp, ["field", "numeric", "zero", "blank", "invalid"])
+
+
+@FOLDERS
+def test_condo_packed_field_profile(spark, folder):
+    recs = [r["rec"] for r in B.rows(folder, "condo_records")]
+    exp = []
+    for n, (_, _, kind, _) in B.CONDO.items():
+        if kind != "packed":
+            continue
+        vals = [B.field(rec, B.CONDO, n) for rec in recs]
+        blank = sum(1 for rec, v in zip(recs, vals) if v is None and B.blank(rec, B.CONDO, n))
+        valid = [v for v in vals if v is not None]
+        exp.append((n, len(valid), sum(v < 0 for v in valid), sum(v == 0 for v in valid), blank,
+                    len(recs) - len(valid) - blank))
+    assert len(exp) > 0
+    check(Q.condo_packed_field_profile(spark, folder), exp,
+          ["field", "valid", "negative", "zero", "blank", "invalid"])
 
 
 @FOLDERS
