@@ -223,3 +223,18 @@ def test_subarea_resend_summary_edge_rows(spark):
                                      "units int, updated_at timestamp")
     got = [tuple(r) for r in subarea_resend_summary(df).collect()]
     assert got == [(10, 2, 3, 3, Decimal("90.000005"), Decimal("90.000005"), t0 + dt.timedelta(seconds=90, microseconds=5))]
+
+
+def test_zoned_field_profile_edge_rows(spark):
+    from cadastra.plans.records import zoned_field_profile
+    from cadastra.sources.layout import Layout
+
+    lay = Layout.from_rows("t", [("A", "5.", ""), ("B", "6.2", ""), ("C", "$CHAR3.", ""), ("P", "PD2.", "")])
+    # made-up records: numbers, zero, blanks, malformed digits, a written point and a record cut short
+    recs = [ebcdic(" 0012  12.5abc") + bytes.fromhex("012C"),
+            ebcdic("00000      abc") + bytes.fromhex("000C"),
+            ebcdic("1 2  1.2.3 abc") + bytes.fromhex("4040"),
+            ebcdic("12 ")]
+    df = spark.createDataFrame([(bytearray(r),) for r in recs], "rec binary")
+    got = [tuple(r) for r in zoned_field_profile(df, lay).collect()]
+    assert got == [("A", 3, 1, 0, 1), ("B", 1, 0, 2, 1)]
