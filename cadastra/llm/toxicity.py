@@ -60,13 +60,16 @@ class FactorizationMachine:
         return float(self.bias + self.weights[terms].sum() + 0.5 * ((v.sum(axis=0) ** 2).sum() - (v * v).sum()))
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, share: float, rank: int = 4, sure: float = 5.0, steps: int = 200,
+def fit(texts: list[np.ndarray], toxic: np.ndarray, share: float, rank: int = 4, sure: float = 8.0, steps: int = 200,
         rate: float = 0.05, decay: float = 1e-2, seed: int = 42) -> FactorizationMachine:
-    """Fit by gradient steps over all ``texts`` (their hashed terms). ``share`` is the share of toxic texts to expect.
+    """Fit by gradient steps over all ``texts`` (their hashed terms).
+
+    Toxic and other texts weigh the same as a whole, so that odds of 1 part them best.
 
     The model has the terms whose share among toxic and other texts differs by at least
     ``sure`` standard errors; the many others would only let it learn single texts by
-    heart. Without texts of both kinds, or such terms, it answers ``share``.
+    heart. Without texts of both kinds, or such terms, it answers ``share``, the share of
+    toxic texts.
     """
     share = min(max(share, 1e-4), 1 - 1e-4)
     prior = float(np.log(share / (1 - share)))
@@ -109,7 +112,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, share: float, rank: int = 4,
         slow, fast = 0.9 * slow + 0.1 * slope, 0.99 * fast + 0.01 * slope ** 2
         x -= rate * (slow / (1 - 0.9 ** step)) / (np.sqrt(fast / (1 - 0.99 ** step)) + 1e-6)
         bias -= rate * wrong.sum() * 4
-    return FactorizationMachine({int(t): i for i, t in enumerate(terms[own])}, bias + prior, x[:, 0].astype(np.float32), x[:, 1:].astype(np.float32))
+    return FactorizationMachine({int(t): i for i, t in enumerate(terms[own])}, bias, x[:, 0].astype(np.float32), x[:, 1:].astype(np.float32))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> FactorizationMachine:
