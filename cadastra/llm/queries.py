@@ -42,7 +42,7 @@ def embedding_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes of each document that repeat a 50-byte string of an earlier one, and a digest of what remains."""
-    return cut_repeats(read_table(spark, base_dir, "documents")).select(
+    return cut_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

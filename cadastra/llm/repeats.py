@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import binary_items, settled, shuffle_partitions, utf8
+from .rows import binary_items, shuffle_partitions, utf8
 
 #: Bytes of the strings whose hashes make the marks.
 GRAM = 24
@@ -121,8 +121,13 @@ def by_key(key: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
         a = b
 
 
+def short(marks: np.ndarray, buckets: int) -> np.ndarray:
+    """32 bits that tell the marks of one bucket apart; two that agree by chance only cost a needless comparison."""
+    return (marks // np.uint64(buckets)).astype(np.uint32)
+
+
 def shared_marks(texts: DataFrame, length: int) -> DataFrame:
-    """For each document the marks that some other document has too: ``doc_id`` and packed ``marks``."""
+    """For each document the marks that some other document has too: ``doc_id`` and packed short ``marks``."""
     buckets = shuffle_partitions(texts)
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,21 +147,25 @@ def shared_marks(texts: DataFrame, length: int) -> DataFrame:
             run = np.cumsum(new) - 1
             first = np.flatnonzero(new)
             shared = np.maximum.reduceat(text, first) != np.minimum.reduceat(text, first) if len(first) else new[:0]
-            known = shared[run]
-            rows = [(k, i.tobytes(), m.tobytes(), is_known) for is_known, ok in ((True, known), (False, new))
-                    for k, i, m in by_key((mark[ok] % np.uint64(buckets)).astype(np.int64), ids[text[ok]], mark[ok])]
+            known = shared[run] & (new | np.r_[True, text[1:] != text[:-1]])
+            rows = []
+            for is_known, ok in ((True, known), (False, new)):
+                some = np.flatnonzero(ok)
+                some = some[np.argsort(text[some], kind="stable")]  # runs of one id compress well
+                rows += [(k, i.tobytes(), m.tobytes(), is_known) for k, i, m in by_key(
+                    (mark[some] % np.uint64(buckets)).astype(np.int64), ids[text[some]], short(mark[some], buckets))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.bool_()))]
                                              if rows else [pa.array([], t) for t in (pa.int64(), pa.binary(), pa.binary(), pa.bool_())],
                                              ["bucket", "ids", "marks", "known"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         pack = lambda known, c, t: np.frombuffer(b"".join(rows.loc[rows["known"] == known, c]), t)
-        ids, marks = pack(False, "ids", np.int64), pack(False, "marks", np.uint64)
+        ids, marks = pack(False, "ids", np.int64), pack(False, "marks", np.uint32)
         order = np.argsort(marks)
         marks = marks[order]
         same = marks[1:] == marks[:-1]
         ok = np.r_[same, False] | np.r_[False, same] if len(marks) else same
-        ids, marks = np.r_[ids[order][ok], pack(True, "ids", np.int64)], np.r_[marks[ok], pack(True, "marks", np.uint64)]
+        ids, marks = np.r_[ids[order][ok], pack(True, "ids", np.int64)], np.r_[marks[ok], pack(True, "marks", np.uint32)]
         return pd.DataFrame([(i, np.unique(m).tobytes()) for i, m in by_key(ids, marks)], columns=["doc_id", "marks"])
 
     return (texts.mapInArrow(own, "bucket bigint, ids binary, marks binary, known boolean")
@@ -220,8 +229,8 @@ def repeated_spans(texts: DataFrame, marked: DataFrame, length: int) -> DataFram
             seen: dict[bytes, int] = {}
             for a, b in parts(at):
                 text, first, size, mark = stretches(data[at[a]:at[b]], at[a:b + 1] - at[a], length)
-                wanted = np.frombuffer(b"".join(m for row in batch.column("marks").slice(a, b - a).to_pylist() for m in row), np.uint64)
-                ok = np.isin(mark, wanted)
+                wanted = np.frombuffer(b"".join(m for row in batch.column("marks").slice(a, b - a).to_pylist() for m in row), np.uint32)
+                ok = np.isin(short(mark, buckets), wanted)
                 text, first, size, mark = text[ok] + a, first[ok] + at[a], size[ok], mark[ok]
                 piece = [raw[i:j] for i, j in zip(first.tolist(), (first + size + length - 1).tolist())]
                 start, doc = first - at[text], ids[text]
@@ -263,16 +272,17 @@ def without(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, i
 def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Cut every string of ``length`` bytes that also begins in a document with a smaller id.
 
-    Takes ``doc_id`` and ``text`` (null: empty). Returns the other columns, packed in
-    ``other``, with ``doc_id``, the remaining bytes ``kept``, ``n_bytes``, ``n_removed`` and
+    Takes ``doc_id`` and ``text`` (null: empty). Returns the other columns, with ``own_`` before
+    their names, ``doc_id``, the remaining bytes ``kept``, ``n_bytes``, ``n_removed`` and
     ``n_spans`` (separate removed runs). Strings are judged on the input; overlapping ones
     are cut together; a cut may fall within a character. Rows with equal ids don't
     cut each other. Rows without an id stay whole and cut nothing.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8(F.col("text")).alias("data"),
-                       F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")), F.lit(0).alias("_")).alias("other"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    own = [f"`own_{c}`" for c in others]
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8(F.col("text")).alias("data"), *(F.col(f"`{c}`").alias(f"own_{c}") for c in others))
     texts = rows.where("doc_id is not null")
-    marked = settled(shared_marks(texts.select("doc_id", "data"), length))
+    marked = shared_marks(texts.select("doc_id", "data"), length)
 
     @F.pandas_udf("kept binary, n_removed bigint, n_spans bigint")
     def cut(data: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -281,9 +291,10 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     # both joins read the same shuffled texts
     done = texts.join(repeated_spans(texts, marked, length), "doc_id", "left").withColumn("cut", cut("data", "starts", "ends"))
-    whole = rows.where("doc_id is null").select("doc_id", "other", F.col("data").alias("kept"), F.octet_length("data").cast("bigint").alias("n_bytes"),
+    whole = rows.where("doc_id is null").select("doc_id", *own, F.col("data").alias("kept"), F.octet_length("data").cast("bigint").alias("n_bytes"),
                                                 F.lit(0).cast("bigint").alias("n_removed"), F.lit(0).cast("bigint").alias("n_spans"))
-    return done.select("doc_id", "other", "cut.kept", F.octet_length("data").cast("bigint").alias("n_bytes"), "cut.n_removed", "cut.n_spans").union(whole)
+    # in this order: Spark renames columns of the first part, and would then shuffle the texts for each join anew
+    return whole.union(done.select("doc_id", *own, "cut.kept", F.octet_length("data").cast("bigint").alias("n_bytes"), "cut.n_removed", "cut.n_spans"))
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -295,6 +306,6 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def text(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: b.decode("utf-8", "ignore"))
 
-    done = cut_repeats(docs, length).withColumn("text", text("kept"))
-    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
-    return done.select(*(own.get(c, F.col("other").getField(c)).alias(c) for c in docs.columns))
+    done = cut_repeats(docs.drop("n_chars"), length).withColumn("text", text("kept"))
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
+    return done.select(*(new[c] if c in new else F.col(f"`own_{c}`").alias(c) for c in docs.columns))
