@@ -121,6 +121,19 @@ def by_key(key: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
         a = b
 
 
+def by_document(packed: DataFrame, **columns: type) -> DataFrame:
+    """One row per document with all its packed numbers in ``columns``.
+
+    ``packed`` has ``home``, which rows of one document share, and packed ``ids``,
+    one for each number: few rows travel, however many documents they speak of.
+    """
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, *values = (np.frombuffer(b"".join(rows[c]), t) for c, t in {"ids": np.int64, **columns}.items())
+        return pd.DataFrame([(i, *(v.tobytes() for v in own)) for i, *own in by_key(ids, *values)], columns=["doc_id", *columns])
+
+    return packed.groupBy("home").applyInPandas(gather, ", ".join(["doc_id bigint", *(f"{c} binary" for c in columns)]))
+
+
 def short(marks: np.ndarray, buckets: int) -> np.ndarray:
     """32 bits that tell the marks of one bucket apart; two that agree by chance only cost a needless comparison."""
     return (marks // np.uint64(buckets)).astype(np.uint32)
@@ -166,11 +179,10 @@ def shared_marks(texts: DataFrame, length: int) -> DataFrame:
         same = marks[1:] == marks[:-1]
         ok = np.r_[same, False] | np.r_[False, same] if len(marks) else same
         ids, marks = np.r_[ids[order][ok], pack(True, "ids", np.int64)], np.r_[marks[ok], pack(True, "marks", np.uint32)]
-        return pd.DataFrame([(i, np.unique(m).tobytes()) for i, m in by_key(ids, marks)], columns=["doc_id", "marks"])
+        return pd.DataFrame([(home, i.tobytes(), m.tobytes()) for home, i, m in by_key(ids % buckets, ids, marks)], columns=["home", "ids", "marks"])
 
-    return (texts.mapInArrow(own, "bucket bigint, ids binary, marks binary, known boolean")
-            .groupBy("bucket").applyInPandas(meet, "doc_id bigint, marks binary")
-            .groupBy("doc_id").agg(F.collect_list("marks").alias("marks")))
+    return by_document(texts.mapInArrow(own, "bucket bigint, ids binary, marks binary, known boolean")
+                       .groupBy("bucket").applyInPandas(meet, "home bigint, ids binary, marks binary"), marks=np.uint32)
 
 
 def same_marks(data: bytes, at: np.ndarray, some: np.ndarray, length: int) -> Iterator[np.ndarray]:
@@ -229,7 +241,7 @@ def repeated_spans(texts: DataFrame, marked: DataFrame, length: int) -> DataFram
             seen: dict[bytes, int] = {}
             for a, b in parts(at):
                 text, first, size, mark = stretches(data[at[a]:at[b]], at[a:b + 1] - at[a], length)
-                wanted = np.frombuffer(b"".join(m for row in batch.column("marks").slice(a, b - a).to_pylist() for m in row), np.uint32)
+                wanted = np.frombuffer(b"".join(batch.column("marks").slice(a, b - a).to_pylist()), np.uint32)
                 ok = np.isin(short(mark, buckets), wanted)
                 text, first, size, mark = text[ok] + a, first[ok] + at[a], size[ok], mark[ok]
                 piece = [raw[i:j] for i, j in zip(first.tolist(), (first + size + length - 1).tolist())]
@@ -249,12 +261,11 @@ def repeated_spans(texts: DataFrame, marked: DataFrame, length: int) -> DataFram
         ids, starts, sizes = columns(False)
         item, place, n = repeats_among(ids, sizes, b"".join(rows.loc[~rows["known"], "data"]), length)
         ids, starts, sizes = (np.r_[a, b] for a, b in zip((ids[item], starts[item] + place, n), columns(True)))
-        return pd.DataFrame([(i, s.tobytes(), (s + n + length - 1).tobytes()) for i, s, n in by_key(ids, starts, sizes)],
-                            columns=["doc_id", "starts", "ends"])
+        return pd.DataFrame([(home, i.tobytes(), s.tobytes(), (s + n + length - 1).tobytes()) for home, i, s, n in by_key(ids % buckets, ids, starts, sizes)],
+                            columns=["home", "ids", "starts", "ends"])
 
-    return (texts.join(marked, "doc_id").mapInArrow(own, "bucket bigint, ids binary, starts binary, sizes binary, data binary, known boolean")
-            .groupBy("bucket").applyInPandas(meet, "doc_id bigint, starts binary, ends binary")
-            .groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends")))
+    return by_document(texts.join(marked, "doc_id").mapInArrow(own, "bucket bigint, ids binary, starts binary, sizes binary, data binary, known boolean")
+                       .groupBy("bucket").applyInPandas(meet, "home bigint, ids binary, starts binary, ends binary"), starts=np.int64, ends=np.int64)
 
 
 def without(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
@@ -286,7 +297,7 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     @F.pandas_udf("kept binary, n_removed bigint, n_spans bigint")
     def cut(data: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        places = lambda x: np.frombuffer(b"".join(x) if x is not None else b"", np.int64)
+        places = lambda x: np.frombuffer(x or b"", np.int64)
         return pd.DataFrame([without(d, places(a), places(b)) for d, a, b in zip(data, starts, ends)], columns=["kept", "n_removed", "n_spans"])
 
     # both joins read the same shuffled texts
