@@ -319,4 +319,4 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     done = cut_repeats(docs.drop("n_chars"), length).withColumn("text", text("kept"))
     new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
-    return done.select(*(new[c] if c in new else F.col(f"`own_{c}`").alias(c) for c in docs.columns))
+    return done.select(*((new[c] if c in new else F.col(f"`own_{c}`")).alias(c) for c in docs.columns))

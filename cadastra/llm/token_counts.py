@@ -113,16 +113,17 @@ def recount_edited(counted: DataFrame, vocabulary: str) -> DataFrame:
         encode, out = encoder(vocabulary), []
         for text, chars, tokens, changes in zip(texts, trees["chars"], trees["tokens"], edits):
             tree, encoded = CountTree(np.asarray(chars), np.asarray(tokens)), 0
-            for change in changes if changes is not None else ():
-                if change is not None:
-                    text, n = tree.edit(encode, text, change["start"] or 0, change["length"] or 0, change["new"] or "")
-                    encoded += n
+            for change in changes:
+                text, n = tree.edit(encode, text, change["start"], change["length"], change["new"])
+                encoded += n
             own = tree.sums[tree.width:tree.width + tree.n]
             own = own[(own[:, 0] > 0) | (np.arange(len(own)) == 0)].astype(np.int32)
             out.append((text, tree.tokens, own[:, 0], own[:, 1], encoded))
         return pd.DataFrame(out, columns=["text", "n_tokens", "chars", "tokens", "encoded"])
 
-    done = counted.withColumn("done", edit("text", "tree", "edits"))
+    whole = lambda e: F.struct(*(F.coalesce(e[c], F.lit(none)).alias(c) for c, none in (("start", 0), ("length", 0), ("new", ""))))
+    edits = F.transform(F.filter(F.coalesce("edits", F.array()), lambda e: e.isNotNull()), whole)
+    done = counted.withColumn("done", edit("text", "tree", edits))
     return done.select("doc_id", "n_tokens", F.col("done.text").alias("edited_text"),
                        F.struct("done.n_tokens", "done.chars", "done.tokens").alias("edited_tree"),
                        F.col("done.n_tokens").alias("edited_tokens"), F.col("done.encoded").alias("encoded_chars"))
