@@ -9,6 +9,7 @@ predicate, so Spark pushes the simple ones into the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -115,7 +116,7 @@ def filter_bounds(df: DataFrame, range_columns: Sequence[str], value_columns: Se
     return one.select(F.inline(F.array(*rows)))
 
 
-def approx_filter_bounds(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_filter_bounds(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: approximate distinct non-null values (HyperLogLog++), exact rows and NULLs.
 
     Sketches merge across tasks, so the cost is one scan and a few KB per column per task.
@@ -137,20 +138,20 @@ def search_highlight(df: DataFrame, column: str, query: str | None, out: str = "
 def shrink_range(bounds: DataFrame, selection: dict[str, tuple]) -> DataFrame:
     """Range selections clipped to new filter bounds, one row per column of ``bounds``.
 
-    ``bounds`` has ``column``, ``min_value`` and ``max_value`` (as from
-    :func:`filter_bounds`, numbers as text); ``selection`` maps a column to the
-    user's (low, high). A selection inside the new bounds is kept; the part
-    outside is cut to the bounds; a column without a selection takes the
-    bounds themselves.
+    ``bounds`` has ``column``, ``min_value`` and ``max_value`` as text, as from
+    :func:`filter_bounds`; ``selection`` maps a column to the user's (low, high).
+    A selection inside the new bounds is kept; the part outside is cut to the
+    bounds; a column without a selection takes the bounds themselves. Numbers
+    are in ``low`` and ``high``, times in ``low_time`` and ``high_time``.
     """
-    lo_map = F.create_map(*[x for c, (lo, _) in selection.items() for x in (F.lit(c), F.lit(float(lo)))]) \
-        if selection else F.create_map().cast("map<string,double>")
-    hi_map = F.create_map(*[x for c, (_, hi) in selection.items() for x in (F.lit(c), F.lit(float(hi)))]) \
-        if selection else F.create_map().cast("map<string,double>")
-    mn = F.col("min_value").cast("double")
-    mx = F.col("max_value").cast("double")
-    lo = F.element_at(lo_map, F.col("column"))
-    hi = F.element_at(hi_map, F.col("column"))
-    return bounds.select("column", mn.alias("min_value"), mx.alias("max_value"),
-                         F.least(F.greatest(F.coalesce(lo, mn), mn), mx).alias("low"),
-                         F.greatest(F.least(F.coalesce(hi, mx), mx), mn).alias("high"))
+    def clip(kind: str, chosen: dict[str, tuple]) -> list[Column]:
+        mn, mx = F.col("min_value").try_cast(kind), F.col("max_value").try_cast(kind)
+        pick = lambda end: F.coalesce(*(F.when(F.col("column") == c, F.lit(r[end]).cast(kind)) for c, r in chosen.items()), F.lit(None).cast(kind))
+        return [mn, mx, F.least(F.greatest(F.coalesce(pick(0), mn), mn), mx), F.greatest(F.least(F.coalesce(pick(1), mx), mx), mn)]
+
+    times = {c: r for c, r in selection.items() if isinstance(r[0], date)}
+    mn, mx, low, high = clip("double", {c: r for c, r in selection.items() if c not in times})
+    _, _, first, last = clip("timestamp", times)
+    return bounds.select("column", mn.alias("min_value"), mx.alias("max_value"), low.alias("low"), high.alias("high"),
+                         F.when(mn.isNull(), first).alias("low_time"), F.when(mn.isNull(), last).alias("high_time"))
+

@@ -160,3 +160,25 @@ def refresh_name_collisions(latest_refresh: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("schema_nm")), ", ").alias("schema_names"),
         F.count_distinct(F.to_date("last_update")).alias("dates"))
     return g.filter(F.col("schemas") > 1)
+
+
+def crosswalk_column_match(columns: DataFrame) -> DataFrame:
+    """Columns of each warehouse view and its production table, and which of the two has them.
+
+    A history view without a production table of its own name is matched by its name without ``_HIST``.
+    """
+    name = F.col("table_name")
+    warehouse = columns.where((F.col("source_system") == "EDW") & (name != EXCLUDED_VIEW)).select(name.alias("fdw_name"), "column_name").distinct()
+    production = (columns.where((F.col("source_system") == "PROD") & (F.col("table_schema") == PRODUCTION_SCHEMA))
+                  .select(name.alias("cama_name"), "column_name").distinct())
+    tables = production.select("cama_name").distinct()
+    cand = _remap(cama_candidate(F.col("fdw_name")), CAMA_NAME_EXCEPTIONS)
+    current = _remap(F.when(cand.contains("_HIST"), F.regexp_replace(cand, r"^(.*?)_HIST", "$1")), HISTORY_NAME_EXCEPTIONS)
+    views = (warehouse.select("fdw_name").distinct().select("fdw_name", cand.alias("cand"), current.alias("current"))
+             .join(tables.withColumnRenamed("cama_name", "cand").withColumn("own", F.col("cand")), "cand", "left")
+             .join(tables.withColumnRenamed("cama_name", "current").withColumn("other", F.col("current")), "current", "left")
+             .select("fdw_name", F.coalesce("own", "other").alias("cama_name")).where("cama_name is not null"))
+    key = ["fdw_name", "cama_name", "column_name"]
+    both = (views.join(warehouse, "fdw_name").select(*key, F.lit(True).alias("w"))
+            .union(views.join(production, "cama_name").select(*key, F.lit(False))))
+    return both.groupBy(*key).agg(F.bool_or("w").alias("in_warehouse"), F.bool_or(~F.col("w")).alias("in_production"))

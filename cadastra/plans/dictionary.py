@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.predicates import ends_with_year
+from ..operators.relational import ordered_list
 
 PRODUCTION_SCHEMA = "REAL_PROP"
 # name fragments of scratch, backup and change-log tables left out of the dictionary
@@ -19,6 +20,11 @@ SCRATCH_NAME_PARTS = ["CCV_", "_bkup", "_changelog", "knTest01"]
 USER_FIELD_SHEETS = ["PARDAT", "ASMT", "APRVAL"]
 
 
+def in_dictionary_order(rows: DataFrame) -> DataFrame:
+    """Rows as the column dictionary is published: by table, then description, missing ones last."""
+    return rows.orderBy(F.col("table_name").asc_nulls_last(), F.col("description").asc_nulls_last())
+
+
 def note_dedupe(field_notes: DataFrame) -> DataFrame:
     """One description per column: the smallest in binary order; ``notes`` = distinct descriptions."""
     return field_notes.groupBy("owner", "table_name", "column_name").agg(
@@ -41,8 +47,7 @@ def prod_column_dictionary(src_columns: DataFrame, src_keys: DataFrame, field_no
     j = cols.join(keys, kcols, "left")
     j = j.join(notes, (F.col("table_schema") == F.col("_o")) & (F.col("table_name") == F.col("_t"))
                & (F.col("column_name") == F.col("_c")), "left")
-    return (j.select("table_name", "column_name", F.col("data_type").alias("type"), "description", "primary_key")
-            .orderBy(F.col("table_name").asc_nulls_last(), F.col("description").asc_nulls_last()))
+    return in_dictionary_order(j.select("table_name", "column_name", F.col("data_type").alias("type"), "description", "primary_key"))
 
 
 def merged_column_dictionary(src_columns: DataFrame, field_notes: DataFrame) -> DataFrame:
@@ -80,3 +85,17 @@ def merged_column_dictionary(src_columns: DataFrame, field_notes: DataFrame) ->
     desc = F.coalesce(F.col("_b.description"), F.col("_layout"))
     src = F.when(F.col("_b.description").isNotNull(), F.col("_b.source")).when(F.col("_layout").isNotNull(), F.lit("layout"))
     return out.select("owner", "table_name", "column_name", "type", desc.alias("description"), src.alias("source"))
+
+
+def documentation_gaps(columns: DataFrame, notes: DataFrame) -> DataFrame:
+    """Per table: its columns, how many have a description in any note, and the names of those without one.
+
+    Notes are matched by owner, table and column without regard to letter case and surrounding blanks.
+    """
+    table = ["source_system", "table_catalog", "table_schema", "table_name"]
+    plain = lambda *names: F.struct(*(F.upper(F.trim(F.col(c))).alias(f"k{i}") for i, c in enumerate(names)))
+    described = (notes.where(F.col("description").rlike(r"(?U)\S")).select(plain("owner", "table_name", "column_name").alias("note")).distinct())
+    own = columns.groupBy(*table, "column_name").agg(F.min("ordinal_position").alias("place"))
+    found = own.join(described, plain("table_schema", "table_name", "column_name") == F.col("note"), "left")
+    return (found.withColumn("open", F.when(F.col("note").isNull(), F.col("column_name"))).groupBy(*table)
+            .agg(F.count(F.lit(1)).alias("cols"), F.count("note").alias("described"), ordered_list("open", "place").alias("missing")))

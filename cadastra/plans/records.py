@@ -37,24 +37,10 @@ def decode_all(records: DataFrame, layout: Layout, fields: list[str] | None = No
     substring of those, which keeps the generated code small for wide layouts.
     """
     names = fields or [f.name for f in layout.fields]
-    pre = spread(records).select(*keep, "rec", layout.prepare(rec()).alias("_lat"))
+    pre = records.select(*keep, "rec", layout.prepare(rec()).alias("_lat"))
     return pre.selectExpr(*keep, *[f"{layout.field_sql(n)} AS `{n}`" for n in names])
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Records spread over at least as many tasks as the cluster has cores.
-
-    Decoding a full layout costs far more CPU than reading the bytes, so a
-    scan that yields fewer splits than cores (one large row group, say) is
-    redistributed first. A large input already has many splits and is left
-    as it is, so this never adds a shuffle at scale.
-    """
-    want = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= want:
-        return records
-    return records.repartition(want)
-
-
 def parcel_ids(records: DataFrame) -> DataFrame:
     """Distinct non-null parcel ids of the non-condo extract."""
     return (records.select(PARCEL.decode(rec(), "PID", "bigint").alias("pid"))
@@ -113,7 +99,7 @@ def packed_field_profile(records: DataFrame, layout: Layout = PARCEL) -> DataFra
     items = F.array(*[F.struct(F.lit(f.name).alias("field"), F.lit(i).alias("_i"),
                                F.hex(layout.raw(rec(), f.name)).alias("x"))
                       for i, f in enumerate(layout.of_kind("packed"))])
-    long = spread(records).select(F.inline(items))
+    long = records.select(F.inline(items))
     x = F.col("x")
     n = F.length(x)
     digits = F.substring(x, F.lit(1), n - 1)
@@ -139,7 +125,7 @@ def zoned_field_profile(records: DataFrame, layout: Layout = PARCEL) -> DataFram
     small (field, flags) row per field, counted with a partial aggregation.
     """
     fields = layout.of_kind("zoned")
-    lat = spread(records).select("rec", layout.prepare(rec()).alias("_lat"))
+    lat = records.select("rec", layout.prepare(rec()).alias("_lat"))
     exprs = []
     for i, f in enumerate(fields):
         t = f"trim(decode(substr(_lat, {f.pos}, {f.width}), 'ISO-8859-1'))"

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .operators import census, lookup
 from .operators.relational import duplicate_keys, with_row_number
+from .plans import archive as A
 from .plans import catalog as C
 from .plans import crosswalk as X
 from .plans import details as D
@@ -172,7 +173,8 @@ def _crosswalk_export(spark, crosswalk: DataFrame, name: str) -> DataFrame:
     order = [F.col("fdw_name").asc_nulls_last(), F.col("last_update").asc_nulls_last()]
     numbered = with_row_number(crosswalk, order, "row_num").select("row_num", *X.CROSSWALK_COLUMNS)
     store = OutputStore(spark)
-    store.write_csv(name, numbered, null_value="")
+    # readers expect one file with one header; it has a row per warehouse view
+    store.write_csv(name, numbered.coalesce(1).sortWithinPartitions("row_num"), null_value="")
     return numbered
 
 
@@ -212,11 +214,26 @@ def row_numbered_export(spark, base_dir):
 def prod_column_dictionary(spark, base_dir):
     t = _t(spark, base_dir)
     store = OutputStore(spark)
-    out = store.save_and_reload("prod_column_dictionary", _prod_dictionary(t))
+    # files are read back in no certain order
+    out = N.in_dictionary_order(store.save_and_reload("prod_column_dictionary", _prod_dictionary(t)))
     store.write_csv("prod_column_dictionary_csv", out, null_value="NA")
     return out
 
 
+def documentation_gaps(spark, base_dir):
+    t = _t(spark, base_dir)
+    return N.documentation_gaps(t.src_columns, t.field_notes)
+
+
+def crosswalk_column_match(spark, base_dir):
+    return X.crosswalk_column_match(_t(spark, base_dir).src_columns)
+
+
+def market_value_history(spark, base_dir):
+    t = _t(spark, base_dir)
+    return A.market_value_history(t.parcel_archive, t.condo_archive)
+
+
 def merged_column_dictionary(spark, base_dir):
     t = _t(spark, base_dir)
     return N.merged_column_dictionary(t.src_columns, t.field_notes)
@@ -379,11 +396,10 @@ def condo_value_fields(spark, base_dir):
 
 def _load_with_quarantine(spark, records: DataFrame, layout, name: str) -> DataFrame:
     store = OutputStore(spark)
-    status = store.save_and_reload(f"{name}_status", R.with_status(records, layout).select(
-        "rec_id", "file_name", "status", "rec"))
-    store.write_parquet(f"{name}_typed", R.decode_all(status.filter(F.col("status") == "ok"), layout))
-    store.write_parquet(f"{name}_quarantine", status.filter(F.col("status") != "ok"))
-    return status.select("rec_id", "file_name", "status")
+    checked = R.with_status(records, layout).select("rec_id", "file_name", "status", "rec")
+    store.write_parquet(f"{name}_typed", R.decode_all(checked.filter(F.col("status") == "ok"), layout))
+    store.write_parquet(f"{name}_quarantine", checked.filter(F.col("status") != "ok"))
+    return store.save_and_reload(f"{name}_status", checked.drop("rec"))
 
 
 def extract_load_with_quarantine(spark, base_dir):

@@ -1,8 +1,8 @@
 """Fixed-length record layouts of the assessment extracts.
 
 A layout is the ordered list of fields of a record, transcribed from the
-mainframe ``INPUT`` statements into ``layouts/<name>.csv`` (name, SAS format,
-description). Fields are contiguous, so each position is the running sum of
+mainframe ``INPUT`` statements into ``layouts/<name>.csv`` (name, SAS
+format). Fields are contiguous, so each position is the running sum of
 the widths before it. Formats:
 
 * ``$CHARw.`` - text of w bytes, blanks kept;
@@ -36,7 +36,6 @@ class Field:
     pos: int           # 1-based
     width: int
     scale: int
-    description: str
 
     @property
     def spark_type(self) -> T.DataType:
@@ -69,12 +68,12 @@ class Layout:
         self.length = fields[-1].pos + fields[-1].width - 1 if fields else 0
 
     @classmethod
-    def from_rows(cls, name: str, rows: list[tuple[str, str, str]]) -> "Layout":
+    def from_rows(cls, name: str, rows: list[tuple[str, str]]) -> "Layout":
         pos = 1
         out = []
-        for fname, fmt, desc in rows:
+        for fname, fmt in rows:
             kind, width, scale = parse_format(fmt)
-            out.append(Field(fname, fmt, kind, pos, width, scale, desc))
+            out.append(Field(fname, fmt, kind, pos, width, scale))
             pos += width
         return cls(name, out)
 
@@ -181,5 +180,5 @@ class Layout:
 def load_layout(name: str) -> Layout:
     """Packaged layout ``parcel`` (non-condo, 372 fields) or ``condo`` (327 fields)."""
     text = resources.files(__package__).joinpath("layouts", f"{name}.csv").read_text(encoding="utf-8")
-    rows = [(r["name"], r["format"], r["description"]) for r in csv.DictReader(io.StringIO(text))]
+    rows = [(r["name"], r["format"]) for r in csv.DictReader(io.StringIO(text))]
     return Layout.from_rows(name, rows)

@@ -32,8 +32,6 @@ REFRESH_LOG_SCHEMA = T.StructType([
     T.StructField("logged_at", T.TimestampType()), T.StructField("rows_loaded", T.LongType()),
 ])
 LATEST_KEY = ["db_nm", "schema_nm", "table_nm"]
-# micro-batch key sets up to this many ids are broadcast to the history scan
-BROADCAST_IDS_MAX = 2_000_000
 
 
 def _tag(source: str) -> str:
@@ -113,8 +111,12 @@ def stream_latest_refresh(spark: SparkSession, source: str, store: OutputStore |
             return
         earlier = [done[b] for b in sorted(done) if b < batch_id]
         current = _read_batches(spark, earlier[-1:], result_schema)
-        changed = batch.select(*result_schema.fieldNames())
-        merged = current.join(changed.select(*LATEST_KEY), LATEST_KEY, "left_anti").unionByName(changed)
+        names = result_schema.fieldNames()
+        values = F.struct(*(n for n in names if n not in LATEST_KEY))
+        # each row of the batch replaces its key's row; the batch is read once
+        both = (current.select(*LATEST_KEY, values.alias("v"), F.lit(False).alias("new"))
+                .union(batch.select(*LATEST_KEY, values.alias("v"), F.lit(True).alias("new"))))
+        merged = both.groupBy(*LATEST_KEY).agg(F.max_by("v", "new").alias("v")).select(*LATEST_KEY, "v.*").select(*names)
         merged.write.mode("errorifexists").parquet(_attempt_dir(store, name, batch_id))
 
     q = (latest_refresh_stream(read_log_stream(spark, source, max_files))
@@ -139,13 +141,11 @@ def stream_incremental_load(spark: SparkSession, source: str, store: OutputStore
         earlier = [done[b] for b in sorted(done) if b < batch_id]
         rows = batch.dropDuplicates(["log_id"]).persist()
         try:
-            ids = rows.select("log_id")
-            history = _read_batches(spark, earlier, REFRESH_LOG_SCHEMA).select("log_id")
-            # the history is filtered by this batch's ids; the ids are broadcast only when their count is checked small
-            small = ids.count() <= BROADCAST_IDS_MAX
-            seen = history.join(F.broadcast(ids) if small else ids, "log_id", "left_semi")
+            low, high = rows.agg(F.min("log_id"), F.max("log_id")).first()
+            # the history is written in order of its ids, so the scan skips what lies outside this batch's range
+            seen = _read_batches(spark, earlier, REFRESH_LOG_SCHEMA).select("log_id").where(F.col("log_id").between(low, high))
             new = rows.join(seen, "log_id", "left_anti")
-            new.select(*REFRESH_LOG_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
+            new.select(*REFRESH_LOG_SCHEMA.fieldNames()).sort("log_id").write.mode("errorifexists").parquet(
                 _attempt_dir(store, name, batch_id))
         finally:
             rows.unpersist()

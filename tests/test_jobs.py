@@ -90,7 +90,7 @@ def test_approx_filter_bounds_within_five_percent(spark, sf001):
     n = df.count()
     for c in df.columns:
         exact = df.select(F.count_distinct(c)).first()[0]
-        assert abs(got[c]["distinct"] - exact) <= 0.05 * exact + 1, c
+        assert abs(got[c]["distinct"] - exact) <= 0.05 * exact, c
         assert got[c]["rows"] == n
         assert got[c]["nulls"] == df.filter(F.col(c).isNull()).count()
 

@@ -229,7 +229,7 @@ def test_zoned_field_profile_edge_rows(spark):
     from cadastra.plans.records import zoned_field_profile
     from cadastra.sources.layout import Layout
 
-    lay = Layout.from_rows("t", [("A", "5.", ""), ("B", "6.2", ""), ("C", "$CHAR3.", ""), ("P", "PD2.", "")])
+    lay = Layout.from_rows("t", [("A", "5."), ("B", "6.2"), ("C", "$CHAR3."), ("P", "PD2.")])
     # made-up records: numbers, zero, blanks, malformed digits, a written point and a record cut short
     recs = [ebcdic(" 0012  12.5abc") + bytes.fromhex("012C"),
             ebcdic("00000      abc") + bytes.fromhex("000C"),
