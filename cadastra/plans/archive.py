@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import records as R
-from .records import condo_file_date
+from .records import file_date
 
 #: First date of files that hold the total market value where older parcel files hold the land value.
 TOTAL_VALUE_FROM = "2011-11-02"
@@ -18,7 +18,7 @@ def market_values(records: DataFrame, population: str, land_at: int) -> DataFram
     ``land_at`` is the position of the packed land value.
     """
     number = lambda at: R.zoned(R.field_bytes(F.col("rec"), at, 11), 11).cast("decimal(11,0)")
-    date = condo_file_date(F.col("file_name"))
+    date = file_date(F.col("file_name"))
     early = (date < F.lit(TOTAL_VALUE_FROM).cast("date")) & F.lit(population == "parcel")
     land = R.packed(R.field_bytes(F.col("rec"), land_at, 6), 6)
     values = F.struct(F.when(early, number(423) + number(434)).otherwise(number(423)).cast("decimal(12,0)").alias("fmv"),

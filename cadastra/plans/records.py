@@ -94,17 +94,17 @@ def packed_field_profile(records: DataFrame, layout: Layout = PARCEL) -> DataFra
 
     Each record is cut into one (field, hex of its bytes) row per packed field and
     classified by one shared expression; the aggregation by field runs partially
-    in every task, so the exploded rows never cross the shuffle.
+    in every task, so the exploded rows never cross the shuffle. A field that lies
+    beyond the end of a cut record, wholly or in part, is invalid.
     """
     items = F.array(*[F.struct(F.lit(f.name).alias("field"), F.lit(i).alias("_i"),
-                               F.hex(layout.raw(rec(), f.name)).alias("x"))
+                               F.hex(layout.raw(rec(), f.name)).alias("x"), F.lit(2 * f.width).alias("n"))
                       for i, f in enumerate(layout.of_kind("packed"))])
     long = records.select(F.inline(items))
-    x = F.col("x")
-    n = F.length(x)
+    x, n = F.col("x"), F.col("n")
     digits = F.substring(x, F.lit(1), n - 1)
     sign = F.substring(x, n, F.lit(1))
-    valid = digits_only(digits) & sign.isin("A", "B", "C", "D", "E", "F")
+    valid = (F.length(x) == n) & digits_only(digits) & sign.isin("A", "B", "C", "D", "E", "F")
     zero = valid & (F.translate(digits, "0", "") == "")
     negative = valid & sign.isin("B", "D") & ~zero
     blank = x == F.repeat(F.lit("40"), (n / 2).cast("int"))
@@ -382,7 +382,8 @@ CONDO_SNAPSHOTS = ["OT", "OF", "T", "F"]
 CONDO_FULL_IDENTITY_FROM = "2012-01-18"
 
 
-def condo_file_date(file_name: Column) -> Column:
+def file_date(file_name: Column) -> Column:
+    """Date of an extract file from the ``D<yymmdd>`` part of its name (NULL when absent)."""
     ymd = F.regexp_extract(file_name, r"\.D([0-9]{6})", 1)
     return F.when(ymd != "", F.try_to_date(ymd, "yyMMdd"))
 
@@ -403,7 +404,7 @@ def condo_fmv_identity_check(condo_records: DataFrame) -> DataFrame:
     before 2012-01-18); a file without a date takes the full form.
     """
     d = CONDO.decode
-    fd = condo_file_date(F.col("file_name"))
+    fd = file_date(F.col("file_name"))
     early, parts = condo_fmv_parts(fd)
     s = condo_records.select(
         "rec_id", d(rec(), "PID", "bigint").alias("pid"), fd.alias("file_date"),
@@ -433,7 +434,7 @@ def condo_extract_violation_summary(condo_records: DataFrame) -> DataFrame:
     four snapshots, and the file population (no tax class 3).
     """
     d = CONDO.decode
-    _, parts = condo_fmv_parts(condo_file_date(F.col("file_name")))
+    _, parts = condo_fmv_parts(file_date(F.col("file_name")))
     rules = {"fmv_identity": d(rec(), "FMV", "decimal(11,0)") == parts}
     for snap in CONDO_SNAPSHOTS:
         avt, ext, txbl = (d(rec(), f"{snap}{x}") for x in ("AVT", "EXT", "TXBL"))

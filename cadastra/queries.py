@@ -493,6 +493,11 @@ def layout_revision_asof(spark, base_dir):
     return decode_as_of_file_date(_t(spark, base_dir).parcel_records)
 
 
+def condo_layout_history(spark, base_dir):
+    from .plans.revisions import condo_layout_history
+    return condo_layout_history(_t(spark, base_dir).condo_archive)
+
+
 # ---------------------------------------------------------------- streams
 
 def refresh_log_stream_latest(spark, base_dir):

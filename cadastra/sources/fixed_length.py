@@ -1,9 +1,8 @@
 """Fixed-length record files (no separators) to a ``(rec_id, file_name, rec)`` DataFrame.
 
 Files are split by record length across tasks (Hadoop's fixed-length input
-format), so one large extract is read in parallel. Each record passes
-through a Python worker once, as bytes, on its way into the DataFrame; all
-decoding afterwards is native.
+format), so one large extract is read in parallel. The bytes go straight into
+the DataFrame; no record passes through Python.
 """
 
 from __future__ import annotations
@@ -12,9 +11,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-RAW_SCHEMA = T.StructType([T.StructField("rec", T.BinaryType(), False)])
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
@@ -41,9 +37,10 @@ def read_fixed_length(spark: SparkSession, path: str, record_length: int) -> Dat
     files = list_files(spark, path)
     if not files:
         raise FileNotFoundError(path)
+    context, binary = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm.org.apache.spark.sql.Encoders.BINARY()
     parts = []
     for f in files:
-        rdd = spark.sparkContext.binaryRecords(f, record_length).map(lambda b: (bytearray(b),))
-        parts.append(spark.createDataFrame(rdd, RAW_SCHEMA).withColumn("file_name", F.lit(f.rsplit("/", 1)[-1])))
+        records = spark._jsparkSession.createDataset(context.binaryRecords(f, record_length, context.hadoopConfiguration()), binary)
+        parts.append(DataFrame(records.toDF(), spark).select(F.col("value").alias("rec"), F.lit(f.rsplit("/", 1)[-1]).alias("file_name")))
     df = reduce(DataFrame.unionAll, parts)
     return df.select(F.monotonically_increasing_id().alias("rec_id"), "file_name", "rec")

@@ -58,6 +58,17 @@ def parse_format(fmt: str) -> tuple[str, int, int]:
     return "zoned", int(w), int(d) if d else 0
 
 
+def decode_field(rec: Column, f: Field, as_type: T.DataType | str | None = None, code_page: str = R.EBCDIC_US) -> Column:
+    """Typed value of one field, decoded from its bytes only."""
+    raw = R.field_bytes(rec, f.pos, f.width)
+    if f.kind == "char":
+        v = R.text(raw, code_page)
+        return v.cast(as_type) if as_type is not None else v
+    if f.kind == "packed":
+        return R.packed(raw, f.width, as_type)
+    return R.zoned(raw, f.width, f.scale, code_page, as_type or f.spark_type)
+
+
 class Layout:
     """Ordered fields of one record type with decode expressions per field."""
 
@@ -93,14 +104,7 @@ class Layout:
     def decode(self, rec: Column, name: str, as_type: T.DataType | None = None,
                code_page: str = R.EBCDIC_US) -> Column:
         """Typed value of one field, decoded from its bytes only."""
-        f = self[name]
-        raw = R.field_bytes(rec, f.pos, f.width)
-        if f.kind == "char":
-            v = R.text(raw, code_page)
-            return v.cast(as_type) if as_type is not None else v
-        if f.kind == "packed":
-            return R.packed(raw, f.width, as_type)
-        return R.zoned(raw, f.width, f.scale, code_page, as_type or f.spark_type)
+        return decode_field(rec, self[name], as_type, code_page)
 
     def decode_prepared(self, latin: Column, rec: Column, name: str, as_type: T.DataType | None = None) -> Column:
         """Typed value of one field, with text fields cut from the record re-coded once.

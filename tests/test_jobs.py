@@ -131,4 +131,4 @@ def test_older_files_use_older_rules(spark, sf0001):
     assert p2012.filter(F.col("HTLKEY").isNotNull() | F.col("OLDTTXBLFLG").isNotNull()).count() == 0
     assert p2012.filter(F.col("FMVB").isNotNull()).count() > 0
     assert p2012.filter(F.col("SUBBCAT").isNotNull()).count() == p2012.count()
-    assert {str(r.layout_revision) for r in p2012.select("layout_revision").distinct().collect()} == {"2012-05-04"}
+    assert {str(r.layout_revision) for r in p2012.select("layout_revision").distinct().collect()} == {"2012-08-09"}
