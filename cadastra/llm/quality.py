@@ -17,7 +17,7 @@ CHUNK, STEP = 512, 448
 #: Bytes that a filter sees, and from one place to the next.
 WIDTH, STRIDE = 8, 2
 #: Chunks worked on at a time.
-PART = 512
+PART = 64
 
 
 @dataclass

@@ -14,7 +14,7 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 #: A space before white space or the end; elsewhere each space begins a piece that is encoded by itself.
 LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
 #: Pieces kept by the cache before it starts anew.
-CACHED = 400_000
+CACHED = 50_000
 
 
 def byte_letters() -> dict[str, int]:
