@@ -122,18 +122,13 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     return ranked.withColumn("slot", slot("length", "rank")).select(*pieces.columns, "slot.sequence_id", "slot.offset")
 
 
-def checksum(ids: Column) -> Column:
-    """CRC-32 of packed ids."""
-    return F.crc32(ids)
-
-
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> DataFrame:
     """Tokenize and pack whole documents.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
-    ``sequence_id`` and ``offset`` for each piece; the ids come from
-    :func:`token_pieces`. An empty text is its end token alone; an empty table
-    gives an empty result; columns other than ``doc_id`` and ``text`` are not looked at.
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id``
+    and ``offset`` for each piece: a sequence is the ``ids`` of its pieces in the
+    order of ``offset``, in the form that :func:`token_pieces` gives. An empty text
+    is its end token alone; an empty table gives an empty result; columns other than
+    ``doc_id`` and ``text`` are not looked at.
     """
-    pieces = token_pieces(docs, vocabulary, capacity)
-    return pack(settled(pieces.select("doc_id", "piece", "start", "length", checksum(F.col("ids")).alias("ids_crc32"))), capacity)
+    return pack(settled(token_pieces(docs, vocabulary, capacity)), capacity)

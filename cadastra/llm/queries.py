@@ -31,8 +31,9 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Place of every piece of every document in training sequences of 1024 tokens."""
-    return pack_documents(read_table(spark, base_dir, "documents"), vocabulary_path())
+    """Place of every piece of every document in training sequences of 1024 tokens, and a digest of its ids."""
+    return pack_documents(read_table(spark, base_dir, "documents"), vocabulary_path()).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def embedding_links(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,13 +3,13 @@
 import os
 import random
 import re
-import zlib
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadastra.llm import hamming_tree, language, mixing, packing, quality, repeats, simhash, token_counts, toxicity, vector_links
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, other string, data string, print string"
@@ -94,7 +94,7 @@ def test_packing_round_trip(docs, rows):
         ids = np.array([*encode.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         own = placed[placed.doc_id == doc_id].sort_values("piece")
         assert own.length.sum() == len(ids) and (own.length[1:] == 256).all()
-        assert [zlib.crc32(ids[a:a + n].tobytes()) for a, n in zip(own.start, own.length)] == list(own.ids_crc32)
+        assert [ids[a:a + n].tobytes() for a, n in zip(own.start, own.length)] == list(map(bytes, own.ids))
     placed = placed.sort_values(["sequence_id", "offset"])
     by = placed.groupby("sequence_id").length
     assert (placed.offset == by.cumsum() - placed.length).all() and by.sum().max() <= 256
@@ -107,6 +107,15 @@ def test_packing_round_trip(docs, rows):
     assert placed.sequence_id.nunique() <= len(room)
 
 
+def test_prepared_sequences_hold_their_tokens(spark):
+    from tokenizers import Tokenizer
+
+    texts = {1: "two words", 2: "", 3: "some more words here"}
+    out = corpus_pipeline.packed(spark, spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), "").collect()
+    ids = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in out}
+    assert {i: Tokenizer.from_file(VOCABULARY).decode(x[:-1]) for i, x in ids.items()} == texts
+
+
 def test_edits_are_counted_like_whole_texts(docs, rows):
     edits = [(3, 7, "new word"), (10**6, 5, " end"), (0, 1, ""), (40, 0, "  \n ")]
     counted = token_counts.count_tokens(docs, VOCABULARY).withColumn("edits", F.expr(
