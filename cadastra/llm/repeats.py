@@ -9,7 +9,9 @@ in four steps that keep the shuffled data small:
 2. Marks that only one document has are dropped.
 3. Of the rest, the stretches of text under each mark meet in the mark's
    bucket. There a suffix order shows for each place whether an earlier document
-   holds the same string.
+   holds the same string. Where very many documents have a mark, the stretches at the
+   ends of a common passage differ by each document's own text behind it; their
+   strings are dealt out one by one instead, by a digest, so that no task gets them all.
 4. The found places go back to their documents, where their strings are cut out.
 
 Before a shuffle, each batch keeps one row of what its documents share, so the rows
@@ -19,6 +21,7 @@ of a passage that very many documents hold grow with the number of batches only.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -32,6 +35,8 @@ from .rows import binary_items, shuffle_partitions, utf8
 GRAM = 24
 #: Bytes of text worked on at a time.
 PART = 1 << 21
+#: Documents with one mark from which its strings are dealt out one by one.
+MANY = 10_000
 
 
 def words_at(data: np.ndarray) -> np.ndarray:
@@ -139,8 +144,16 @@ def short(marks: np.ndarray, buckets: int) -> np.ndarray:
     return (marks // np.uint64(buckets)).astype(np.uint32)
 
 
-def shared_marks(texts: DataFrame, length: int) -> DataFrame:
-    """For each document the marks that some other document has too: ``doc_id`` and packed short ``marks``."""
+def bucket_and_short(marks: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket and the short form of each mark as one number."""
+    return marks % np.uint64(buckets) << np.uint64(32) | short(marks, buckets)
+
+
+def shared_marks(texts: DataFrame, length: int, many: int = MANY) -> DataFrame:
+    """For each document the marks that some other document has too: ``doc_id`` and packed short ``marks``.
+
+    Those that more than ``many`` documents have are also in ``common``, packed with their buckets.
+    """
     buckets = shuffle_partitions(texts)
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,14 +192,27 @@ def shared_marks(texts: DataFrame, length: int) -> DataFrame:
         same = marks[1:] == marks[:-1]
         ok = np.r_[same, False] | np.r_[False, same] if len(marks) else same
         ids, marks = np.r_[ids[order][ok], pack(True, "ids", np.int64)], np.r_[marks[ok], pack(True, "marks", np.uint32)]
-        return pd.DataFrame([(home, i.tobytes(), m.tobytes()) for home, i, m in by_key(ids % buckets, ids, marks)], columns=["home", "ids", "marks"])
+        _, at, times = np.unique(marks, return_inverse=True, return_counts=True)
+        common = times[at] > many
+        bucket = np.uint64(rows["bucket"].iloc[0]) << np.uint64(32)
+        return pd.DataFrame([(home, i.tobytes(), m.tobytes(), i[c].tobytes(), (bucket | m[c].astype(np.uint64)).tobytes())
+                             for home, i, m, c in by_key(ids % buckets, ids, marks, common)], columns=["home", "ids", "marks", "common_ids", "common"])
 
-    return by_document(texts.mapInArrow(own, "bucket bigint, ids binary, marks binary, known boolean")
-                       .groupBy("bucket").applyInPandas(meet, "home bigint, ids binary, marks binary"), marks=np.uint32)
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, marks, common_ids, common = (np.frombuffer(b"".join(rows[c]), t) for c, t in (
+            ("ids", np.int64), ("marks", np.uint32), ("common_ids", np.int64), ("common", np.uint64)))
+        found = {i: c.tobytes() for i, c in by_key(common_ids, common)}
+        return pd.DataFrame([(i, m.tobytes(), found.get(i, b"")) for i, m in by_key(ids, marks)], columns=["doc_id", "marks", "common"])
+
+    return (texts.mapInArrow(own, "bucket bigint, ids binary, marks binary, known boolean")
+            .groupBy("bucket").applyInPandas(meet, "home bigint, ids binary, marks binary, common_ids binary, common binary")
+            .groupBy("home").applyInPandas(gather, "doc_id bigint, marks binary, common binary"))
 
 
 def same_marks(data: bytes, at: np.ndarray, some: np.ndarray, length: int) -> Iterator[np.ndarray]:
     """Those of ``some`` stretches whose mark others of them have too, in groups of whole marks of about ``PART`` bytes."""
+    if not len(some):
+        return
     heads = np.frombuffer(b"".join(data[i:i + length] for i in at[some].tolist()), np.uint8)
     marks = marks_of(heads, length)[::length]
     order = np.argsort(marks, kind="stable")
@@ -226,45 +252,83 @@ def repeats_among(ids: np.ndarray, sizes: np.ndarray, data: bytes, length: int)
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def repeated_spans(texts: DataFrame, marked: DataFrame, length: int) -> DataFrame:
-    """Byte ranges of strings that an earlier document holds: ``doc_id``, and packed ``starts`` and ``ends``."""
+def repeated_strings(ids: np.ndarray, digests: bytes) -> np.ndarray:
+    """Whether a smaller id has the same string; ``digests`` has 16 bytes for each."""
+    if not len(ids):
+        return np.zeros(0, bool)
+    words = np.frombuffer(digests, np.uint64).reshape(-1, 2)
+    order = np.lexsort((words[:, 0], words[:, 1]))
+    rank = np.zeros(len(ids), np.int64)
+    rank[order[1:]] = np.cumsum((words[order[1:]] != words[order[:-1]]).any(axis=1))
+    return previous_in_order(rank, ids)
+
+
+def dealt_stretches(texts: DataFrame, marked: DataFrame, length: int) -> DataFrame:
+    """What is compared in each ``bucket``: packed ``ids``, ``starts`` and ``sizes``, and the ``data``.
+
+    By ``kind``, the data are whole stretches ("stretch") or digests of single strings
+    ("string"). A "repeat" is already known to be one; its bucket is any.
+    """
     buckets = shuffle_partitions(texts)
     schema = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("starts", pa.binary()), ("sizes", pa.binary()),
-                        ("data", pa.binary()), ("known", pa.bool_())])
+                        ("data", pa.binary()), ("kind", pa.string())])
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.select(["doc_id", "data", "marks"]).sort_by("doc_id")
+            batch = batch.select(["doc_id", "data", "marks", "common"]).sort_by("doc_id")
             ids = batch.column("doc_id").to_numpy()
             data, at = binary_items(batch.column("data"))
             raw = data.tobytes()
             seen: dict[bytes, int] = {}
             for a, b in parts(at):
                 text, first, size, mark = stretches(data[at[a]:at[b]], at[a:b + 1] - at[a], length)
-                wanted = np.frombuffer(b"".join(batch.column("marks").slice(a, b - a).to_pylist()), np.uint32)
+                wanted, common = (np.frombuffer(b"".join(batch.column(c).slice(a, b - a).to_pylist()), t) for c, t in (("marks", np.uint32), ("common", np.uint64)))
                 ok = np.isin(short(mark, buckets), wanted)
                 text, first, size, mark = text[ok] + a, first[ok] + at[a], size[ok], mark[ok]
-                piece = [raw[i:j] for i, j in zip(first.tolist(), (first + size + length - 1).tolist())]
-                start, doc = first - at[text], ids[text]
-                # of equal stretches in this batch, the one with the smallest id goes on; the others are repeats
-                repeat = np.array([seen.setdefault(p, i) < i for p, i in zip(piece, doc.tolist())], bool)
+                single = np.isin(bucket_and_short(mark, buckets), common)
                 rows = []
-                for known in (True, False):
-                    some = np.flatnonzero(repeat == known)
-                    key = doc[some] % buckets if known else (mark[some] % np.uint64(buckets)).astype(np.int64)
-                    rows += [(k, doc[i].tobytes(), start[i].tobytes(), size[i].tobytes(), b"" if known else b"".join(piece[x] for x in i.tolist()), known)
-                             for k, i in by_key(key, some)]
+                for kind, some in (("stretch", np.flatnonzero(~single)), ("string", np.flatnonzero(single))):
+                    owner, begin, n, key = text[some], first[some], size[some], mark[some]
+                    if kind == "string":
+                        owner, begin = np.repeat(owner, n), np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+                        n = np.ones(len(begin), np.int64)
+                        piece = [blake2b(raw[i:i + length], digest_size=16).digest() for i in begin.tolist()]
+                        key = np.frombuffer(b"".join(piece), np.uint64)[::2]
+                    else:
+                        piece = [raw[i:j] for i, j in zip(begin.tolist(), (begin + n + length - 1).tolist())]
+                    start, doc = begin - at[owner], ids[owner]
+                    # of equal pieces in this batch, the one with the smallest id goes on; the others are repeats
+                    repeat = np.array([seen.setdefault(p, i) < i for p, i in zip(piece, doc.tolist())], bool)
+                    new = np.flatnonzero(~repeat)
+                    rows += [(k, doc[i].tobytes(), start[i].tobytes(), n[i].tobytes(), b"".join(piece[x] for x in i.tolist()), kind)
+                             for k, i in by_key((key[new] % np.uint64(buckets)).astype(np.int64), new)]
+                    old = np.flatnonzero(repeat)
+                    if len(old):  # repeats that follow each other travel as one
+                        head = np.flatnonzero(np.r_[True, (doc[old][1:] != doc[old][:-1]) | (start[old][1:] != (start + n)[old][:-1])])
+                        total = np.add.reduceat(n[old], head)
+                        old = old[head]
+                        rows += [(k, d.tobytes(), i.tobytes(), t.tobytes(), b"", "repeat") for k, d, i, t in by_key(doc[old] % buckets, doc[old], start[old], total)]
                 yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
 
+    return texts.join(marked, "doc_id").mapInArrow(own, "bucket bigint, ids binary, starts binary, sizes binary, data binary, kind string")
+
+
+def repeated_spans(texts: DataFrame, marked: DataFrame, length: int) -> DataFrame:
+    """Byte ranges of strings that an earlier document holds: ``doc_id``, and packed ``starts`` and ``ends``."""
+    buckets = shuffle_partitions(texts)
+
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        columns = lambda known: [np.frombuffer(b"".join(rows.loc[rows["known"] == known, c]), np.int64) for c in ("ids", "starts", "sizes")]
-        ids, starts, sizes = columns(False)
-        item, place, n = repeats_among(ids, sizes, b"".join(rows.loc[~rows["known"], "data"]), length)
-        ids, starts, sizes = (np.r_[a, b] for a, b in zip((ids[item], starts[item] + place, n), columns(True)))
+        columns = lambda kind: [np.frombuffer(b"".join(rows.loc[rows["kind"] == kind, c]), np.int64) for c in ("ids", "starts", "sizes")]
+        data = lambda kind: b"".join(rows.loc[rows["kind"] == kind, "data"])
+        ids, starts, sizes = columns("stretch")
+        item, place, n = repeats_among(ids, sizes, data("stretch"), length)
+        single = columns("string")
+        again = repeated_strings(single[0], data("string"))
+        ids, starts, sizes = (np.r_[a, b[again], c] for a, b, c in zip((ids[item], starts[item] + place, n), single, columns("repeat")))
         return pd.DataFrame([(home, i.tobytes(), s.tobytes(), (s + n + length - 1).tobytes()) for home, i, s, n in by_key(ids % buckets, ids, starts, sizes)],
                             columns=["home", "ids", "starts", "ends"])
 
-    return by_document(texts.join(marked, "doc_id").mapInArrow(own, "bucket bigint, ids binary, starts binary, sizes binary, data binary, known boolean")
+    return by_document(dealt_stretches(texts, marked, length)
                        .groupBy("bucket").applyInPandas(meet, "home bigint, ids binary, starts binary, ends binary"), starts=np.int64, ends=np.int64)
 
 
@@ -280,20 +344,21 @@ def without(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, i
     return kept, len(data) - len(kept), len(a)
 
 
-def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 50, many: int = MANY) -> DataFrame:
     """Cut every string of ``length`` bytes that also begins in a document with a smaller id.
 
     Takes ``doc_id`` and ``text`` (null: empty). Returns the other columns, with ``own_`` before
     their names, ``doc_id``, the remaining bytes ``kept``, ``n_bytes``, ``n_removed`` and
     ``n_spans`` (separate removed runs). Strings are judged on the input; overlapping ones
     are cut together; a cut may fall within a character. Rows with equal ids don't
-    cut each other. Rows without an id stay whole and cut nothing.
+    cut each other. Rows without an id stay whole and cut nothing. ``many`` only decides
+    how the work is dealt out, see :func:`shared_marks`.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     own = [f"`own_{c}`" for c in others]
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8(F.col("text")).alias("data"), *(F.col(f"`{c}`").alias(f"own_{c}") for c in others))
     texts = rows.where("doc_id is not null")
-    marked = shared_marks(texts.select("doc_id", "data"), length)
+    marked = shared_marks(texts.select("doc_id", "data"), length, many)
 
     @F.pandas_udf("kept binary, n_removed bigint, n_spans bigint")
     def cut(data: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:

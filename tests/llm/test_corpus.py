@@ -144,7 +144,8 @@ def test_vector_links(spark):
     assert all(got[100 + i][1:] == (0, 100 + i, True) for i in range(len(odd)))
 
 
-def test_repeats_are_cut(docs, rows):
+@pytest.mark.parametrize("many", [1, 3, repeats.MANY])
+def test_repeats_are_cut(docs, rows, many):
     seen, want = {}, {}
     for doc_id, text, *_ in sorted(rows):
         b = (text or "").encode()
@@ -153,12 +154,21 @@ def test_repeats_are_cut(docs, rows):
             if seen.setdefault(b[i:i + 50], doc_id) < doc_id:
                 gone[i:i + 50] = True
         want[doc_id] = bytes(np.frombuffer(b, np.uint8)[~gone]), int((np.diff(np.r_[0, gone.astype(int)]) == 1).sum())
-    got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeats.cut_repeats(docs).collect()}
+    got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeats.cut_repeats(docs, many=many).collect()}
     assert got == want and want[60][0] == b"" and want[64][1] == 1
     kept = repeats.without_repeats(docs)
     assert kept.columns == docs.columns and kept.count() == len(rows)
 
 
+def test_ends_of_a_common_passage_are_dealt_out(spark):
+    rng = random.Random(4)
+    passage = sentence(rng, 12)[:60]
+    texts = spark.createDataFrame([(i, f"{rng.getrandbits(200):x}{passage}{rng.getrandbits(200):x}".encode()) for i in range(2000)], "doc_id bigint, data binary")
+    dealt = repeats.dealt_stretches(texts, repeats.shared_marks(texts, 50, many=500), 50).where("kind <> 'repeat'")
+    sizes = [r.n for r in dealt.groupBy("bucket").agg(F.sum(F.length("ids") / 8).alias("n")).collect()]
+    assert sum(sizes) > 2000 and max(sizes) < 2 * sum(sizes) / repeats.shuffle_partitions(texts)
+
+
 def test_near_duplicates_by_hamming_tree(docs, rows):
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
