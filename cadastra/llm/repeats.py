@@ -1,4 +1,4 @@
-"""Remove passages that an earlier document already holds, with longest-previous-factor arrays.
+"""Remove passages that an earlier document already holds, by the order of all strings of a fixed length.
 
 A string of ``length`` bytes is looked up among all such strings of the corpus
 in four steps that keep the shuffled data small:
@@ -100,12 +100,10 @@ def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def previous_in_order(rank: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Whether the longest earlier match of each string is all of it.
+    """Whether a document with a smaller id has the same string.
 
-    In suffix order, equal strings stand together, sorted by document. The longest
-    previous factor of a place is shared with the next smaller position before or
-    behind it in that order; it spans the whole string exactly if the run of equal
-    strings begins with an earlier document.
+    Equal strings have equal ranks. Sorted by rank and document, each run of them
+    begins with the smallest document.
     """
     order = np.lexsort((doc, rank))
     begins = np.r_[True, rank[order][1:] != rank[order][:-1]]
