@@ -32,6 +32,8 @@ SQLSERVER_PARTITIONS = (
 ORACLE_COLUMNS = (
     "SELECT OWNER, TABLE_NAME, COLUMN_NAME, DATA_TYPE, COLUMN_ID, DATA_LENGTH, DATA_PRECISION "
     "FROM ALL_TAB_COLUMNS WHERE OWNER = '{owner}'")
+# Load log of a warehouse: a table or view of one schema, with one row per load
+REFRESH_LOG = "SELECT * FROM {schema}.{view}"
 
 _IDENT = re.compile(r"^[A-Za-z0-9_$#]+$")
 
@@ -75,6 +77,23 @@ def as_src_keys(df: DataFrame) -> DataFrame:
                     "constraint_schema", "constraint_name")
 
 
+def as_refresh_log(df: DataFrame) -> DataFrame:
+    """Load-log rows to the ``refresh_log`` layout; ``log_id``, ``logged_at`` and ``rows_loaded`` are null if the log lacks them."""
+    d = _lower(df)
+    own = lambda name, kind: (F.col(name) if name in d.columns else F.lit(None)).cast(kind).alias(name)
+    return d.select(own("log_id", "bigint"), "db_nm", "schema_nm", "project_nm", "table_nm",
+                    F.col("ts_refresh").cast("timestamp").alias("ts_refresh"), own("logged_at", "timestamp"),
+                    own("rows_loaded", "bigint"))
+
+
+def refresh_log(spark: SparkSession, url: str, schema: str, view: str, properties: dict | None = None) -> DataFrame:
+    """All rows of a warehouse's load log; both names must be plain identifiers."""
+    for name in (schema, view):
+        if not _IDENT.match(name):
+            raise ValueError(f"not a plain name: {name!r}")
+    return as_refresh_log(read_query(spark, url, REFRESH_LOG.format(schema=schema, view=view), properties))
+
+
 def sqlserver_metadata(spark: SparkSession, url: str, properties: dict | None = None,
                        source_system: str = "PROD") -> dict[str, DataFrame]:
     """The four production metadata tables read from one SQL Server database."""

@@ -59,6 +59,19 @@ def test_oracle_owner_must_be_plain():
         jdbc.oracle_columns(None, "jdbc:none", "x'; drop", "C", "ARCH")
 
 
+def test_refresh_log_is_shaped_like_the_table(spark, sf0001):
+    import pytest
+
+    log = spark.read.parquet(os.path.join(sf0001, "refresh_log.parquet"))
+    source = log.select(*(F.col(c).alias(c.upper()) for c in reversed(log.columns)))
+    got = jdbc.as_refresh_log(source)
+    assert got.dtypes == log.dtypes and canon_rows(got.collect()) == canon_rows(log.collect())
+    short = jdbc.as_refresh_log(source.drop("LOG_ID", "LOGGED_AT", "ROWS_LOADED"))
+    assert short.dtypes == log.dtypes and short.count() == log.count()
+    with pytest.raises(ValueError):
+        jdbc.refresh_log(None, "jdbc:none", "S", "V; drop")
+
+
 def test_published_csv_round_trip(spark, sf001):
     published = Q.published_table_list(spark, sf001)
     store = OutputStore(spark)
