@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .alignment import align_documents
+from .hard_negatives import hard_negatives as mined_negatives
 from .hamming_tree import near_duplicate_groups
 from .language import language_model, languages
 from .mixing import mix
 from .packing import pack_documents
 from .quality import quality, quality_model
+from .quality_rules import judge_documents
 from .repeats import cut_repeats
 from .rows import fold_of
 from .toxicity import toxicity, toxicity_model
@@ -78,3 +81,25 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     model = toxicity_model(docs, labels.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of each document, and whether it is long enough, not repetitive and keeps to the rules for prose."""
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judge_documents(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.size("broken") == 0)).alias("kept"), "broken")
+
+
+def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every 50th embedding; every 7th has a wrong label, as labels of real data do."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mined_negatives(vectors.select("vec_id", "embedding", label.alias("label")), F.col("vec_id") % 50 == 0)
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers' tokens cover each document, and a digest of the groups."""
+    aligned = align_documents(read_table(spark, base_dir, "documents"), vocabulary_path(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
