@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -11,10 +10,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from .rows import binary_items, settled, whole_runs
-from .tokens import CACHED, LOOSE_SPACE, encoder
+from .rows import binary_items
+from .tokens import encoder
 
 #: Characters of text whose documents form a block.
 BLOCK = 4_000_000
@@ -24,52 +24,29 @@ LANE = 256
 SPACE = "▁"
 
 
-class Words(dict):
-    """Maps a word with a space before it to its piece ids as little-endian unsigned 32-bit numbers."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED:
-            self.clear()
-        self[word] = ids = np.array(self.encode(word[1:]), "<u4").tobytes()
-        return ids
-
-
 class TwoTokenizers:
     """A byte-level BPE vocabulary (A) and a sentence-piece model (B), which puts a space before each text by itself."""
 
     def __init__(self, a_path: str, b_path: str):
         self.a = encoder(a_path)
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
-        self.words = Words(self.b.encode)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        #: No piece goes on behind the end of a word, so words can be encoded one by one.
-        self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
         known = {i: t for t, i in self.a.whole._mergeable_ranks.items()}
         self.a_bytes = [known.get(i, b"") for i in range(max(known) + 1)]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        # ids are kept as the smallest unsigned numbers that hold the vocabulary
+        self.a_type, self.b_type = (np.min_scalar_type(len(table)).newbyteorder("<") for table in (self.a_bytes, self.b_bytes))
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in table], np.int64) for table in (self.a_bytes, self.b_bytes))
         # an id's text with the mark that follows it in a written alignment: within its side of a group, or at that side's end
         self.written = [f"{i}{mark}".encode() for table, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;")) for mark in marks for i in range(len(table))]
 
-    def ids(self, text: str) -> tuple[bytes, bytes]:
-        """Ids of both; none if the text is empty or either's tokens don't spell it with a space before."""
-        own = " " + text
-        if not text:
-            return b"", b""
-        if self.by_word and not LOOSE_SPACE.search(own):
-            words = [" " + w for w in text.split(" ")]
-            a, b = (b"".join(map(known.__getitem__, words)) for known in (self.a.pieces, self.words))
-        else:
-            a, b = (np.array(x, "<u4").tobytes() for x in (self.a.whole.encode_ordinary(own), self.b.encode(text)))
-        data = own.encode()
-        for ids, table in ((a, self.a_bytes), (b, self.b_bytes)):
-            if b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist())) != data:
-                return b"", b""
-        return a, b
+    def ids(self, texts: Sequence[str]) -> Iterator[tuple[bytes, bytes]]:
+        """Each text's ids by both; none if it is empty or B's tokens don't spell it with a space before, as A's always do."""
+        for text, b in zip(texts, self.b.encode(list(texts), num_threads=1)):
+            if text and b"".join(map(self.b_bytes.__getitem__, b)) == (" " + text).encode():
+                yield self.a.whole.encode_to_numpy(" " + text, disallowed_special=()).astype(self.a_type).tobytes(), np.array(b, self.b_type).tobytes()
+            else:
+                yield b"", b""
 
 
 @lru_cache(maxsize=2)
@@ -119,7 +96,8 @@ class Aligned:
 
     def __init__(self, both: TwoTokenizers, a: pa.ChunkedArray, b: pa.ChunkedArray):
         (a_ids, a_at), (b_ids, b_at) = binary_items(a), binary_items(b)
-        self.a, self.b, self.a_at, self.b_at = a_ids.view("<u4").astype(np.int64), b_ids.view("<u4").astype(np.int64), a_at // 4, b_at // 4
+        self.a, self.b = a_ids.view(both.a_type).astype(np.int64), b_ids.view(both.b_type).astype(np.int64)
+        self.a_at, self.b_at = a_at // both.a_type.itemsize, b_at // both.b_type.itemsize
         self.both = both
         self.a_of, self.b_of, self.cut = lockstep(np.cumsum(both.a_sizes[self.a]), np.cumsum(both.b_sizes[self.b]), self.a_at[1:], self.b_at[1:])
         self.doc = np.searchsorted(self.a_at[1:], self.a_of, side="right")
@@ -147,50 +125,46 @@ def token_blocks(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, block, held, rows = tokenizers(a_path, b_path), TaskContext.get().partitionId() << 32, 0, []
 
-        def written() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+        def encoded() -> pa.RecordBatch:
+            own, texts = zip(*rows)
+            a, b = zip(*both.ids(texts))
+            return pa.RecordBatch.from_arrays([pa.array([block] * len(own)), pa.array(own, pa.int64()), pa.array(a, pa.binary()), pa.array(b, pa.binary())],
                                               ["block", "doc_id", "a", "b"])
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                text = text.as_py() or ""
-                rows.append((block, doc_id.as_py(), *both.ids(text)))
-                held += len(text)
+                rows.append((doc_id.as_py(), text.as_py() or ""))
+                held += len(rows[-1][1])
                 if held >= BLOCK or len(rows) >= 10_000:
-                    yield written()
+                    yield encoded()
                     block, held, rows = block + 1, 0, []
         if rows:
-            yield written()
+            yield encoded()
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(encode, "block bigint, doc_id bigint, a binary, b binary")
 
 
 def linked_ids(blocks: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """Pairs of ids that are linked in each block's documents, and in how many of them."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = tokenizers(a_path, b_path)
-        for table in whole_runs(batches, "block"):
-            number = table["block"].to_numpy()
-            borders = [0, *(np.flatnonzero(np.diff(number)) + 1), len(number)]
-            for i, j in zip(borders, borders[1:]):
-                own = table.slice(i, j - i)
-                links = Aligned(both, own["a"], own["b"])
-                pairs, at = np.unique(links.pair, return_inverse=True)
-                held = np.unique(at * (j - i) + links.doc) // (j - i)
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (np.full(len(pairs), number[i]), pairs, np.bincount(held, minlength=len(pairs)))],
-                                                 ["block", "pair", "docs"])
+    def count(own: pa.Table) -> pa.Table:
+        links = Aligned(tokenizers(a_path, b_path), own["a"], own["b"])
+        pairs, at = np.unique(links.pair, return_inverse=True)
+        held = np.unique(at * own.num_rows + links.doc) // own.num_rows
+        return pa.table([np.repeat(own["block"][0].as_py(), len(pairs)), pairs, np.bincount(held, minlength=len(pairs))], names=["block", "pair", "docs"])
 
-    return blocks.select("block", "a", "b").mapInArrow(count, "block bigint, pair bigint, docs bigint")
+    return blocks.groupBy("block").applyInArrow(count, "block bigint, pair bigint, docs bigint")
 
 
-def pair_counts(linked: DataFrame) -> DataFrame:
-    """Over all documents: how many hold each ``pair`` of ids linked, and whether that is the most for its A id.
+def with_counts(linked: DataFrame) -> DataFrame:
+    """Adds to each block's pairs how many documents of all blocks hold them, and whether that is the most for their A id.
 
     The most is known for one row per id of A, so that side's size is bounded by the vocabulary.
     """
-    counts = linked.groupBy("pair").agg(F.sum("docs").alias("docs")).withColumn("a_id", F.shiftright("pair", 32))
-    most = counts.groupBy("a_id").agg(F.max("docs").alias("most"))
-    return counts.join(F.broadcast(most), "a_id").select("pair", "docs", (F.col("docs") == F.col("most")).alias("best"))
+    pair = W.partitionBy("pair")
+    counts = linked.select("block", "pair", F.sum("docs").over(pair).alias("docs"), F.row_number().over(pair.orderBy("block")).alias("nth"))
+    a_id = F.shiftright("pair", 32).alias("a_id")
+    most = counts.where("nth = 1").groupBy(a_id).agg(F.max("docs").alias("most"))
+    return counts.select("block", "pair", "docs", a_id).join(F.broadcast(most), "a_id").select("block", "pair", "docs", (F.col("docs") == F.col("most")).alias("best"))
 
 
 def align_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
@@ -210,11 +184,11 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     their own; an empty table gives an empty result.
 
     The corpus-wide counts come back to the documents by block: each block asks
-    once for each of its different pairs.
+    once for each of its different pairs. Texts are encoded and ids moved once:
+    all later steps read the same two shuffles, by block and by pair.
     """
-    blocks = settled(token_blocks(docs, a_path, b_path))
-    linked = settled(linked_ids(blocks, a_path, b_path))
-    asked = linked.select("block", "pair").join(pair_counts(linked), "pair").select("block", "pair", "docs", "best")
+    blocks = token_blocks(docs, a_path, b_path)
+    asked = with_counts(linked_ids(blocks, a_path, b_path))
 
     def finish(own: pa.Table, known: pa.Table) -> pa.Table:
         both = tokenizers(a_path, b_path)

@@ -65,10 +65,7 @@ class Encoder:
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        pieces = self.split(text)
-        if pieces is None:
-            return np.array(self.whole.encode(text, allowed_special="all"), "<u4").tobytes()
-        return b"".join(map(self.pieces.__getitem__, pieces))
+        return self.whole.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=2)
