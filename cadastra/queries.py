@@ -23,6 +23,8 @@ from .plans import catalog as C
 from .plans import crosswalk as X
 from .plans import details as D
 from .plans import dictionary as N
+from .plans import keys as K
+from .plans import lineage as L
 from .plans import records as R
 from .sinks import OutputStore
 from .sources.tables import Tables
@@ -32,6 +34,9 @@ from .streaming import refresh_log as S
 PROJECT_TABLES = ["parcel_records", "condo_records", "parcel_subareas", "parcel_outbuildings", "parcel_land_lines",
                   "condo_lots", "src_columns", "src_keys", "db_tables", "db_partitions", "refresh_log", "field_notes"]
 
+# tables whose keys are searched for: all but the raw records, which have one field besides their ids
+KEY_SEARCH_TABLES = [t for t in PROJECT_TABLES if not t.endswith("_records")]
+
 # parameters of the standing lookups
 NOTE_SEARCH = "unit value"
 TABLE_NAME_PATTERN = "^vw_(pts|pdm)_.*_20[0-9]{2}$"
@@ -229,6 +234,20 @@ def crosswalk_column_match(spark, base_dir):
     return X.crosswalk_column_match(_t(spark, base_dir).src_columns)
 
 
+def table_keys(spark, base_dir):
+    t = _t(spark, base_dir)
+    return K.smallest_keys(spark, {n: t.get(n) for n in KEY_SEARCH_TABLES})
+
+
+def table_source_match(spark, base_dir):
+    t = _t(spark, base_dir)
+    return L.table_source_match(t.src_columns, t.src_keys)
+
+
+def name_exception_candidates(spark, base_dir):
+    return L.name_exception_candidates(_t(spark, base_dir).src_columns)
+
+
 def market_value_history(spark, base_dir):
     t = _t(spark, base_dir)
     return A.market_value_history(t.parcel_archive, t.condo_archive)
