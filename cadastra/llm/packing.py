@@ -15,26 +15,40 @@ from .rows import settled, shuffle_partitions
 from .tokens import encoder
 
 
+def id_type(vocabulary: str) -> np.dtype:
+    """The smallest unsigned numbers, little-endian, that hold the vocabulary's ids; so they are written and shuffled."""
+    return np.min_scalar_type(encoder(vocabulary).whole.n_vocab).newbyteorder("<")
+
+
+def widened(ids: Column, vocabulary: str) -> Column:
+    """The ids of a piece as little-endian unsigned 32-bit numbers."""
+    @F.pandas_udf("binary")
+    def widen(ids: pd.Series) -> pd.Series:
+        kind = id_type(vocabulary)
+        return ids.map(lambda x: np.frombuffer(x, kind).astype("<u4").tobytes())
+
+    return widen(ids)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Token ids of every document with ``end_id`` behind, cut into pieces of at most ``capacity`` ids.
 
     Only the first piece of a longer document may be shorter. Returns
-    ``doc_id``, ``piece``, ``start``, ``length``, and the ids themselves as
-    little-endian unsigned 32-bit numbers in ``ids``. A missing text counts as empty.
+    ``doc_id``, ``piece``, ``start``, ``length``, and the ids themselves in ``ids``,
+    as numbers of the size that :func:`id_type` gives. A missing text counts as empty.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).ids
+        encode, kind = encoder(vocabulary).ids, id_type(vocabulary)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 rows = []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = encode(text or "") + end
-                    n = len(ids) // 4
+                    ids = np.append(encode(text or ""), end_id).astype(kind)
+                    n = len(ids)
                     borders = [0, *range(n % capacity or capacity, n + 1, capacity)]
-                    rows += [(doc_id, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(borders, borders[1:]))]
+                    rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(borders, borders[1:]))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
                     ["doc_id", "piece", "start", "length", "ids"])
@@ -127,8 +141,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> Da
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id``
     and ``offset`` for each piece: a sequence is the ``ids`` of its pieces in the
-    order of ``offset``, in the form that :func:`token_pieces` gives. An empty text
-    is its end token alone; an empty table gives an empty result; columns other than
+    order of ``offset``, as little-endian unsigned 32-bit numbers. An empty text is its end token alone; an empty table gives an empty result; columns other than
     ``doc_id`` and ``text`` are not looked at.
     """
-    return pack(settled(token_pieces(docs, vocabulary, capacity)), capacity)
+    packed = pack(settled(token_pieces(docs, vocabulary, capacity)), capacity)
+    return packed.withColumn("ids", widened(F.col("ids"), vocabulary))

@@ -19,7 +19,7 @@ def leaves(encode: Encoder, text: str) -> tuple[np.ndarray, np.ndarray]:
     if not text:
         return np.zeros(1, np.int32), np.zeros(1, np.int32)
     if pieces is None:
-        return np.array([len(text)], np.int32), np.array([len(encode.ids(text)) // 4], np.int32)
+        return np.array([len(text)], np.int32), np.array([len(encode.ids(text))], np.int32)
     tokens = np.fromiter(map(len, map(encode.pieces.__getitem__, pieces)), np.int32) // 4
     chars = np.fromiter(map(len, pieces), np.int32)
     at = np.arange(0, len(pieces), LEAF)
@@ -79,7 +79,7 @@ class CountTree:
         region = text[begin:start] + new + text[end:stop]
         for leaf in range(first + 1, last + 1):
             self.put(leaf, 0, 0)
-        self.put(first, len(region), len(encode.ids(region)) // 4)
+        self.put(first, len(region), len(encode.ids(region)))
         return text[:start] + new + text[end:], len(region)
 
 

@@ -63,9 +63,8 @@ class Encoder:
         first, *rest = text.split(" ")
         return [*([first] if first else []), *(" " + w for w in rest)]
 
-    def ids(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        return self.whole.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+    def ids(self, text: str) -> np.ndarray:
+        return self.whole.encode_to_numpy(text, allowed_special="all")
 
 
 @lru_cache(maxsize=2)
