@@ -109,12 +109,16 @@ def history_updates(base: DataFrame) -> DataFrame:
 def history_key_inference(base: DataFrame) -> DataFrame:
     """One row per history view updated by the inference, values as after the update.
 
-    A view repeated by the refresh join shows its latest refresh date.
+    A view repeated by the refresh join shows its latest refresh date; a missing
+    date counts as the latest. The job fails if a view's rows would get different values.
     """
+    new = F.struct("prefix", "primary_keys")
+    same = F.min(new) == F.max(new)
+    only = F.when(same, F.min(new)).otherwise(F.raise_error(F.concat(F.lit("different history values for the view "), "fdw_name")).cast("struct<prefix:string,primary_keys:string>"))
     return (history_targets(base).groupBy("fdw_name")
-            .agg(F.max("last_update").alias("last_update"), F.first("cama_name").alias("cama_name"),
-                 F.first("prefix").alias("prefix"), F.first("primary_keys").alias("primary_keys"),
-                 F.first("db").alias("db")))
+            .agg(F.when(F.count("last_update") == F.count(F.lit(1)), F.max("last_update")).alias("last_update"), F.first("cama_name").alias("cama_name"),
+                 only.alias("new"), F.first("db").alias("db"))
+            .select("fdw_name", "last_update", "cama_name", "new.*", "db"))
 
 
 def warehouse_crosswalk(base: DataFrame, check: bool = True) -> DataFrame:

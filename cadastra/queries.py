@@ -25,6 +25,7 @@ from .plans import details as D
 from .plans import dictionary as N
 from .plans import keys as K
 from .plans import lineage as L
+from .plans import loads as W
 from .plans import records as R
 from .sinks import OutputStore
 from .sources.tables import Tables
@@ -253,6 +254,15 @@ def market_value_history(spark, base_dir):
     return A.market_value_history(t.parcel_archive, t.condo_archive)
 
 
+def property_value_periods(spark, base_dir):
+    t = _t(spark, base_dir)
+    return A.property_value_periods(t.parcel_archive, t.condo_archive)
+
+
+def test_load_baseline(spark, base_dir):
+    return W.test_load_baseline(_t(spark, base_dir).refresh_log)
+
+
 def merged_column_dictionary(spark, base_dir):
     t = _t(spark, base_dir)
     return N.merged_column_dictionary(t.src_columns, t.field_notes)
