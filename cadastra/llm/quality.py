@@ -56,11 +56,20 @@ def chunks_of(text: bytes) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), CHUNK)[starts]
 
 
-def fit(chunks: np.ndarray, good: np.ndarray, share: float, filters: int = 24, size: int = 8, rounds: int = 25,
+def joint(log_odds: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:
+    """One probability per document: the geometric mean of its chunks' probabilities of being good.
+
+    A few poor chunks pull it down, however many good ones stand beside them.
+    """
+    certain = -np.logaddexp(0, -np.clip(log_odds, -30, 30))
+    return np.exp(np.bincount(doc, certain, docs) / np.maximum(1, np.bincount(doc, minlength=docs)))
+
+
+def fit(texts: list[np.ndarray], good: np.ndarray, share: float, filters: int = 24, size: int = 8, rounds: int = 10,
         rate: float = 0.004, seed: int = 42) -> ByteNetwork:
-    """Fit by gradient steps over small groups of ``chunks``. ``share`` is the share of good documents to expect.
+    """Fit by gradient steps over whole documents, each given as all of its chunks. ``share`` is the share of good ones to expect.
 
-    Without chunks of both kinds the network answers ``share``.
+    Without documents of both kinds the network answers ``share``.
     """
     random = np.random.default_rng(seed)
     share = min(max(share, 1e-3), 1 - 1e-3)
@@ -70,20 +79,31 @@ def fit(chunks: np.ndarray, good: np.ndarray, share: float, filters: int = 24, s
     if not len(good) or good.all() or not good.any():
         return ByteNetwork(*x[:3], np.zeros(filters, np.float32), prior)
     slow, fast, step = [np.zeros_like(p) for p in x], [np.zeros_like(p) for p in x], 0
-    weight = np.where(good, 0.5 / good.mean(), 0.5 / (1 - good.mean())).astype(np.float32)
+    weight = np.where(good, 0.5 / good.mean(), 0.5 / (1 - good.mean()))
     for turn in range(rounds):
-        for some in np.array_split(random.permutation(len(chunks)), max(1, len(chunks) // 128)):
+        order = random.permutation(len(texts))
+        # about as many chunks in each step, so a long document takes a step of its own
+        steps = np.cumsum([len(texts[i]) for i in order]) // (2 * PART)
+        for own in np.split(order, np.flatnonzero(np.diff(steps)) + 1):
+            held, doc = np.concatenate([texts[i] for i in own]), np.repeat(np.arange(len(own)), [len(texts[i]) for i in own])
+            slopes = [np.zeros_like(p) for p in x]
             net = ByteNetwork(*x[:4], x[4][0])
-            top, at = net.pooled(chunks[some])
+            pooled = [net.pooled(held[i:i + PART]) for i in range(0, len(held), PART)]
+            top, at = (np.concatenate(p) for p in zip(*pooled))
             open_ = np.maximum(top, 0)
-            wrong = ((1 / (1 + np.exp(-np.clip(open_ @ net.weights + net.bias, -30, 30))) - good[some]) * weight[some] / len(some)).astype(np.float32)
+            odds = np.clip(open_ @ net.weights + net.bias, -30, 30)
+            whole = np.minimum(joint(odds, doc, len(own)), 1 - 1e-6)
+            pull = np.where(good[own], -1, whole / (1 - whole)) * weight[own] / np.bincount(doc) / len(own)
+            wrong = (pull[doc] / (1 + np.exp(odds))).astype(np.float32)
             back = wrong[:, None] * net.weights * (top > 0)
-            # only the place of each filter's largest answer passes its slope on
-            places = at[:, :, None] * STRIDE + np.arange(WIDTH)
-            held = chunks[some][np.arange(len(some))[:, None, None], places]
-            vectors = net.bytes[held].reshape(len(some), filters, -1)
-            slopes = [np.zeros_like(net.bytes), np.einsum("nf,nfk->kf", back, vectors), back.sum(axis=0), wrong @ open_, wrong.sum(keepdims=True)]
-            np.add.at(slopes[0], held, (back[:, :, None] * net.filters.T).reshape(len(some), filters, WIDTH, size))
+            for i in range(0, len(held), PART):
+                some, part = held[i:i + PART], slice(i, i + PART)
+                # only the place of each filter's largest answer passes its slope on
+                places = at[part][:, :, None] * STRIDE + np.arange(WIDTH)
+                seen = some[np.arange(len(some))[:, None, None], places]
+                slopes[1] += np.einsum("nf,nfk->kf", back[part], net.bytes[seen].reshape(len(some), filters, -1))
+                np.add.at(slopes[0], seen, (back[part][:, :, None] * net.filters.T).reshape(len(some), filters, WIDTH, size))
+            slopes[2:] = [back.sum(axis=0), wrong @ open_, wrong.sum(keepdims=True)]
             step += 1
             for i, slope in enumerate(slopes):
                 slope = slope + 1e-5 * x[i]
@@ -92,35 +112,33 @@ def fit(chunks: np.ndarray, good: np.ndarray, share: float, filters: int = 24, s
     return ByteNetwork(*x[:4], float(x[4][0]) + prior)
 
 
-def quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000) -> ByteNetwork:
-    """Fit on one chunk, at a place given by a hash of the id, of at most ``rows_per_class`` good and as many poor labelled documents."""
-    data = utf8(F.col("text"))
-    places = F.greatest(F.octet_length(data) - CHUNK, F.lit(0)) + 1
-    chunk = F.substring(data, (F.pmod(F.xxhash64("doc_id", F.lit(1)), places) + 1).cast("int"), F.lit(CHUNK))
-    rows, sizes = labelled_sample(docs, labels, "quality", chunk, rows_per_class)
-    chunks = np.concatenate([chunks_of(bytes(r["value"])) for r in rows]) if rows else np.zeros((0, CHUNK), np.uint8)
-    return fit(chunks, np.array([r["label"] == 1 for r in rows], bool), sizes.get(1, 0) / max(1, sum(sizes.values())))
+def quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1500) -> ByteNetwork:
+    """Fit on the whole texts of at most ``rows_per_class`` good and as many poor labelled documents."""
+    rows, sizes = labelled_sample(docs, labels, "quality", utf8(F.col("text")), rows_per_class)
+    return fit([chunks_of(bytes(r["value"])) for r in rows], np.array([r["label"] == 1 for r in rows], bool), sizes.get(1, 0) / max(1, sum(sizes.values())))
 
 
 def quality(text: Column, model: ByteNetwork) -> Column:
-    """Probability that each whole text is good: the mean log-odds of its chunks, as one probability. A missing text counts as empty."""
+    """Probability that each whole text is good, from all of its chunks. A missing text counts as empty."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        chunks = [chunks_of(t) for t in texts]
-        doc = np.repeat(np.arange(len(chunks)), [len(c) for c in chunks])
-        odds, held, n = np.zeros(len(chunks)), [], 0
-        at = 0
-        for i, c in enumerate(chunks):
-            held.append(c)
-            n += len(c)
-            if n >= PART or i == len(chunks) - 1:
-                some = np.concatenate(held)
-                for j in range(0, n, PART):
-                    part = some[j:j + PART]
-                    odds += np.bincount(doc[at + j:at + j + len(part)], model.log_odds(part), len(chunks))
-                at, held, n = at + n, [], 0
-        odds /= np.maximum(1, np.bincount(doc, minlength=len(chunks)))
-        return pd.Series(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+        out, held, doc = np.ones(len(texts)), [], []
+
+        def judge() -> None:
+            chunks, own = np.concatenate(held), np.repeat(np.arange(len(doc)), [len(c) for c in held])
+            odds = np.concatenate([model.log_odds(chunks[i:i + PART]) for i in range(0, len(chunks), PART)])
+            out[doc] = joint(odds, own, len(doc))
+            held.clear()
+            doc.clear()
+
+        for i, text in enumerate(texts):
+            held.append(chunks_of(text))
+            doc.append(i)
+            if sum(map(len, held)) >= PART:
+                judge()
+        if held:
+            judge()
+        return pd.Series(out)
 
     return score(utf8(text))
 

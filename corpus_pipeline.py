@@ -16,22 +16,26 @@ from cadastra.llm.mixing import mix_documents
 from cadastra.llm.packing import pack_documents
 from cadastra.llm.quality import good_documents, quality_model
 from cadastra.llm.repeats import without_repeats
+from cadastra.llm.rows import short_batches
 from cadastra.session import checkpoint_dir
 from cadastra.sources.tables import read_table
 
 
 def good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject; it learns from the labelled ones."""
+    short_batches(spark)
     return good_documents(docs, quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    short_batches(spark)
     return keep_one_per_group(docs)
 
 
 def unrepeated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that an earlier document holds."""
+    short_batches(spark)
     return without_repeats(docs)
 
 
@@ -42,6 +46,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of 1024 tokens: the token ids of each piece, and its place."""
+    short_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

@@ -213,6 +213,11 @@ def test_classifiers_on_unseen_texts(spark):
     assert right(lambda r: (r.q >= 0.7) == r.quality) > 0.95
     assert right(lambda r: (r.t >= 0.5) == r.toxic) > 0.95
     assert right(lambda r: r.l.lang == r.lang) > 0.98
+    model = quality.quality_model(docs, known)
+    clean = " ".join(rng.choices(words["en"], k=1500))
+    parts = spark.createDataFrame([(clean,), (clean[:4000] + clean[4000:].replace(" ", "### "),), (None,), ("",)], "text string")
+    whole, half, *empty = (r.q for r in parts.select(quality.quality(F.col("text"), model).alias("q")).collect())
+    assert half < 0.7 <= whole and empty[0] == empty[1]
     both = " ".join(words["en"] * 20 + words["de"] * 10)
     odd = spark.createDataFrame([(both,), (None,), ("12 !",)], "text string").select(
         language.languages(F.col("text"), language.language_model(docs, known)).alias("l")).collect()
