@@ -109,11 +109,11 @@ def ranked_within(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
             .join(starts, [key, "salt"]).withColumn("rank", F.col("rank") + F.col("first")).drop("salt", "first"))
 
 
-def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+def with_slots(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give each piece a sequence and a place in it, so that few sequences are needed.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``); all its
-    columns are kept, with ``sequence_id`` and ``offset`` added. Best-fit runs
+    columns are kept, with ``slot`` (``sequence_id`` and ``offset``) added. Best-fit runs
     on the histogram of lengths; the pieces then take the planned slots by their
     rank within their length. Repeated rows get slots of their own.
     """
@@ -133,7 +133,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
                              "offset": columns["offset"][at] + item % columns["each"][at] * length.to_numpy()})
 
     ranked = ranked_within(pieces, "length", [F.col("doc_id"), F.col("piece")])
-    return ranked.withColumn("slot", slot("length", "rank")).select(*pieces.columns, "slot.sequence_id", "slot.offset")
+    return ranked.withColumn("slot", slot("length", "rank")).drop("rank")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> DataFrame:
@@ -141,8 +141,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> Da
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id``
     and ``offset`` for each piece: a sequence is the ``ids`` of its pieces in the
-    order of ``offset``, as little-endian unsigned 32-bit numbers. An empty text is its end token alone; an empty table gives an empty result; columns other than
-    ``doc_id`` and ``text`` are not looked at.
+    order of ``offset``, as little-endian unsigned 32-bit numbers. An empty
+    text is its end token alone; an empty table gives an empty result; columns other
+    than ``doc_id`` and ``text`` are not looked at.
     """
-    packed = pack(settled(token_pieces(docs, vocabulary, capacity)), capacity)
-    return packed.withColumn("ids", widened(F.col("ids"), vocabulary))
+    packed = with_slots(settled(token_pieces(docs, vocabulary, capacity)), capacity)
+    # planned with the slots, so that one Python worker does both
+    return packed.withColumn("ids", widened(F.col("ids"), vocabulary)).select("doc_id", "piece", "start", "length", "ids", "slot.*")

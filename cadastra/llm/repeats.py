@@ -342,7 +342,7 @@ def without(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, i
     return kept, len(data) - len(kept), len(a)
 
 
-def cut_repeats(docs: DataFrame, length: int = 50, many: int = MANY) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 50, many: int = MANY, as_text: bool = False) -> DataFrame:
     """Cut every string of ``length`` bytes that also begins in a document with a smaller id.
 
     Takes ``doc_id`` and ``text`` (null: empty). Returns the other columns, with ``own_`` before
@@ -350,7 +350,8 @@ def cut_repeats(docs: DataFrame, length: int = 50, many: int = MANY) -> DataFram
     ``n_spans`` (separate removed runs). Strings are judged on the input; overlapping ones
     are cut together; a cut may fall within a character. Rows with equal ids don't
     cut each other. Rows without an id stay whole and cut nothing. ``many`` only decides
-    how the work is dealt out, see :func:`shared_marks`.
+    how the work is dealt out, see :func:`shared_marks`. With ``as_text``, ``kept`` is
+    text, without the rests of characters that a cut divides.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     own = [f"`own_{c}`" for c in others]
@@ -358,14 +359,17 @@ def cut_repeats(docs: DataFrame, length: int = 50, many: int = MANY) -> DataFram
     texts = rows.where("doc_id is not null")
     marked = shared_marks(texts.select("doc_id", "data"), length, many)
 
-    @F.pandas_udf("kept binary, n_removed bigint, n_spans bigint")
+    kind = "string" if as_text else "binary"
+
+    @F.pandas_udf(f"kept {kind}, n_removed bigint, n_spans bigint")
     def cut(data: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         places = lambda x: np.frombuffer(x or b"", np.int64)
-        return pd.DataFrame([without(d, places(a), places(b)) for d, a, b in zip(data, starts, ends)], columns=["kept", "n_removed", "n_spans"])
+        out = pd.DataFrame([without(d, places(a), places(b)) for d, a, b in zip(data, starts, ends)], columns=["kept", "n_removed", "n_spans"])
+        return out.assign(kept=out["kept"].map(lambda b: b.decode("utf-8", "ignore"))) if as_text else out
 
     # both joins read the same shuffled texts
     done = texts.join(repeated_spans(texts, marked, length), "doc_id", "left").withColumn("cut", cut("data", "starts", "ends"))
-    whole = rows.where("doc_id is null").select("doc_id", *own, F.col("data").alias("kept"), F.octet_length("data").cast("bigint").alias("n_bytes"),
+    whole = rows.where("doc_id is null").select("doc_id", *own, F.col("data").cast(kind).alias("kept"), F.octet_length("data").cast("bigint").alias("n_bytes"),
                                                 F.lit(0).cast("bigint").alias("n_removed"), F.lit(0).cast("bigint").alias("n_spans"))
     # in this order: Spark renames columns of the first part, and would then shuffle the texts for each join anew
     return whole.union(done.select("doc_id", *own, "cut.kept", F.octet_length("data").cast("bigint").alias("n_bytes"), "cut.n_removed", "cut.n_spans"))
@@ -376,10 +380,6 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Characters that a cut divides go as a whole. See :func:`cut_repeats`.
     """
-    @F.pandas_udf("string")
-    def text(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-    done = cut_repeats(docs.drop("n_chars"), length).withColumn("text", text("kept"))
+    done = cut_repeats(docs.drop("n_chars"), length, as_text=True).withColumnRenamed("kept", "text")
     new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
     return done.select(*((new[c] if c in new else F.col(f"`own_{c}`")).alias(c) for c in docs.columns))
