@@ -11,12 +11,13 @@ Timestamps are UTC: every entry point pins the session time zone to UTC.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import census, lookup
+from .operators import census, lookup, word_index
 from .operators.relational import duplicate_keys, with_row_number
 from .plans import archive as A
 from .plans import catalog as C
@@ -40,6 +41,7 @@ KEY_SEARCH_TABLES = [t for t in PROJECT_TABLES if not t.endswith("_records")]
 
 # parameters of the standing lookups
 NOTE_SEARCH = "unit value"
+CATALOG_SEARCHES = ["parcel pid", "hearing", "id", "vw_pts À VÉRIFIER", "date_key"]
 TABLE_NAME_PATTERN = "^vw_(pts|pdm)_.*_20[0-9]{2}$"
 PUBLISHED_SEARCH = "real_prop pid"
 TEXT_LENGTH_RANGE = (10, 255)
@@ -254,6 +256,11 @@ def market_value_history(spark, base_dir):
     return A.market_value_history(t.parcel_archive, t.condo_archive)
 
 
+def value_peer_comparison(spark, base_dir):
+    from .plans.peers import value_peer_comparison
+    return value_peer_comparison(_t(spark, base_dir).parcel_records)
+
+
 def property_value_periods(spark, base_dir):
     t = _t(spark, base_dir)
     return A.property_value_periods(t.parcel_archive, t.condo_archive)
@@ -344,6 +351,12 @@ def approx_filter_bounds(spark, base_dir):
     return lookup.approx_filter_bounds(_t(spark, base_dir).parcel_subareas)
 
 
+def catalog_word_search(spark, base_dir):
+    t = _t(spark, base_dir)
+    # an index of its own for each call: the tables of different folders don't mix
+    return word_index.search_catalog(spark, t.src_columns, t.field_notes, CATALOG_SEARCHES, OutputStore(spark), f"catalog_words_{uuid.uuid4().hex}")
+
+
 def search_highlight(spark, base_dir):
     n = _t(spark, base_dir).field_notes
     return lookup.search_highlight(n, "description", NOTE_SEARCH).select("note_id", "highlighted")
@@ -539,3 +552,14 @@ def refresh_log_incremental_load(spark, base_dir):
     from .sources.tables import table_path
     _t(spark, base_dir)
     return S.stream_incremental_load(spark, table_path(base_dir, "refresh_log"))
+
+
+def refresh_statistics_to_date(spark, base_dir):
+    from .streaming.statistics import update_statistics
+    log = _t(spark, base_dir).refresh_log
+    # statistics of their own for each call, built in two runs as a scheduler would: older days first, then the newer ones
+    store, name = OutputStore(spark), f"refresh_statistics_{uuid.uuid4().hex}"
+    half = log.agg(F.timestamp_micros(((F.unix_micros(F.min("logged_at")) + F.unix_micros(F.max("logged_at"))) / 2).cast("bigint")).alias("at")).first().at
+    if half is not None:
+        update_statistics(spark, log.where(F.to_date("logged_at") <= F.to_date(F.lit(half))), store, name)
+    return update_statistics(spark, log, store, name)

@@ -75,6 +75,11 @@ class OutputStore:
             raise FileNotFoundError(f"no committed output named {name!r} under {self.root}")
         return self.spark.read.parquet(path)
 
+    def read_all(self, name: str) -> DataFrame | None:
+        """All committed versions of ``name`` together, for outputs that each run adds to; None before the first."""
+        paths = _versions(self.spark, self.folder(name))
+        return self.spark.read.parquet(*paths) if paths else None
+
     def save_and_reload(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it read back (cuts lineage)."""
         path = self.write_parquet(name, df)
