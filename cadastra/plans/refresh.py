@@ -21,6 +21,24 @@ from . import crosswalk as X
 from . import dictionary as N
 
 
+def export_crosswalk(store: OutputStore, crosswalk: DataFrame, name: str) -> DataFrame:
+    """Write the crosswalk as one numbered file, by view and refresh date, and return the numbered rows.
+
+    Readers expect a single file with one header; it has a row per warehouse view.
+    """
+    order = [F.col("fdw_name").asc_nulls_last(), F.col("last_update").asc_nulls_last()]
+    numbered = with_row_number(crosswalk, order, "row_num").select("row_num", *X.CROSSWALK_COLUMNS)
+    store.write_csv(name, numbered.coalesce(1).sortWithinPartitions("row_num"), null_value="")
+    return numbered
+
+
+def export_dictionary(store: OutputStore, dictionary: DataFrame) -> DataFrame:
+    """Write the column dictionary in its published order, and return it so; files are read back in no certain order."""
+    ordered = N.in_dictionary_order(dictionary)
+    store.write_csv("prod_column_dictionary_csv", ordered, null_value="NA")
+    return ordered
+
+
 def rebuild_catalog(spark: SparkSession, t: Tables, store: OutputStore | None = None) -> DataFrame:
     """Write all catalog outputs and return one row per output: ``name``, ``rows``."""
     store = store or OutputStore(spark)
@@ -39,13 +57,10 @@ def rebuild_catalog(spark: SparkSession, t: Tables, store: OutputStore | None =
     base = store.save_and_reload("warehouse_crosswalk_base",
                                  X.crosswalk_base(wh, prod, C.latest_refresh_per_table(t.refresh_log)))
     crosswalk = store.save_and_reload("warehouse_crosswalk", X.warehouse_crosswalk(base, check=True))
-    cw_order = [F.col("fdw_name").asc_nulls_last(), F.col("last_update").asc_nulls_last()]
-    store.write_csv("warehouse_crosswalk_csv",
-                    with_row_number(crosswalk, cw_order).select("row_num", *X.CROSSWALK_COLUMNS),
-                    null_value="")
+    export_crosswalk(store, crosswalk, "warehouse_crosswalk_csv")
     dictionary = store.save_and_reload("prod_column_dictionary",
                                        N.prod_column_dictionary(cols, t.src_keys, t.field_notes))
-    store.write_csv("prod_column_dictionary_csv", dictionary, null_value="NA")
+    export_dictionary(store, dictionary)
     outputs = [("prod_table_catalog", prod), ("warehouse_table_catalog", wh), ("archive_table_catalog", arch),
                ("all_tables_list", all_tables), ("published_table_list", published),
                ("warehouse_crosswalk", crosswalk), ("prod_column_dictionary", dictionary)]

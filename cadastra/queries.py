@@ -28,6 +28,8 @@ from .plans import keys as K
 from .plans import lineage as L
 from .plans import loads as W
 from .plans import records as R
+from .plans.peers import value_peer_comparison as compare_with_peers
+from .plans.refresh import export_crosswalk, export_dictionary, rebuild_catalog
 from .sinks import OutputStore
 from .sources.tables import Tables
 from .streaming import refresh_log as S
@@ -177,21 +179,12 @@ def all_tables_summary(spark, base_dir):
     return C.table_summary(_published(_t(spark, base_dir)))
 
 
-def _crosswalk_export(spark, crosswalk: DataFrame, name: str) -> DataFrame:
-    order = [F.col("fdw_name").asc_nulls_last(), F.col("last_update").asc_nulls_last()]
-    numbered = with_row_number(crosswalk, order, "row_num").select("row_num", *X.CROSSWALK_COLUMNS)
-    store = OutputStore(spark)
-    # readers expect one file with one header; it has a row per warehouse view
-    store.write_csv(name, numbered.coalesce(1).sortWithinPartitions("row_num"), null_value="")
-    return numbered
-
-
 def warehouse_crosswalk(spark, base_dir):
     t = _t(spark, base_dir)
     store = OutputStore(spark)
     base = store.save_and_reload("warehouse_crosswalk_base", _crosswalk_base(t))
     out = store.save_and_reload("warehouse_crosswalk", X.warehouse_crosswalk(base, check=True))
-    _crosswalk_export(spark, out, "warehouse_crosswalk_csv")
+    export_crosswalk(store, out, "warehouse_crosswalk_csv")
     return out
 
 
@@ -213,19 +206,15 @@ def crosswalk_summary_by_db(spark, base_dir):
 
 def row_numbered_export(spark, base_dir):
     t = _t(spark, base_dir)
-    base = OutputStore(spark).save_and_reload("warehouse_crosswalk_base", _crosswalk_base(t))
-    cw = X.warehouse_crosswalk(base, check=True)
-    numbered = _crosswalk_export(spark, cw, "crosswalk_export")
-    return numbered
+    store = OutputStore(spark)
+    base = store.save_and_reload("warehouse_crosswalk_base", _crosswalk_base(t))
+    return export_crosswalk(store, X.warehouse_crosswalk(base, check=True), "crosswalk_export")
 
 
 def prod_column_dictionary(spark, base_dir):
     t = _t(spark, base_dir)
     store = OutputStore(spark)
-    # files are read back in no certain order
-    out = N.in_dictionary_order(store.save_and_reload("prod_column_dictionary", _prod_dictionary(t)))
-    store.write_csv("prod_column_dictionary_csv", out, null_value="NA")
-    return out
+    return export_dictionary(store, store.save_and_reload("prod_column_dictionary", _prod_dictionary(t)))
 
 
 def documentation_gaps(spark, base_dir):
@@ -257,8 +246,7 @@ def market_value_history(spark, base_dir):
 
 
 def value_peer_comparison(spark, base_dir):
-    from .plans.peers import value_peer_comparison
-    return value_peer_comparison(_t(spark, base_dir).parcel_records)
+    return compare_with_peers(_t(spark, base_dir).parcel_records)
 
 
 def property_value_periods(spark, base_dir):
@@ -289,7 +277,6 @@ def name_base64(spark, base_dir):
 
 
 def catalog_refresh_entry(spark, base_dir):
-    from .plans.refresh import rebuild_catalog
     return rebuild_catalog(spark, _t(spark, base_dir))
 
 
