@@ -232,3 +232,25 @@ def test_empty_tables(spark):
                 quality.good_documents(none, quality.quality_model(none, labels))):
         assert out.count() == 0
     assert toxicity.toxicity_model(none, labels).number == {} and language.language_model(none, labels).names == []
+
+
+def test_toxicity_of_pairs_and_rare_insults(spark):
+    """Two words as common in clean texts as in toxic ones, harmless alone and toxic together, and an insult in few texts (all made up)."""
+    rng = random.Random(5)
+    plain = [sentence(rng, 1) for _ in range(300)]
+    data = []
+    for i in range(3000):
+        kind = i % 4
+        extra = [["visitors", "vermin"], ["nitwit" if i % 44 == 1 else "blockhead"], ["visitors"], ["vermin"]][kind]
+        text = rng.choices(plain, k=rng.randint(20, 50)) + extra
+        data.append((i, " ".join(rng.sample(text, len(text))), int(kind < 2)))
+    docs = spark.createDataFrame(data, "doc_id bigint, text string, toxic int")
+    model = toxicity.toxicity_model(docs, docs.where("doc_id % 5 > 0").drop("text"))
+    found = docs.where("doc_id % 5 = 0").select("*", toxicity.toxicity(F.col("text"), model).alias("score")).collect()
+    for kind in range(4):
+        own = [r for r in found if r.doc_id % 4 == kind]
+        assert sum((r.score >= 0.5) == r.toxic for r in own) > 0.95 * len(own)
+    rare = [r.score for r in found if "nitwit" in r.text]
+    assert len(rare) > 9 and min(rare) >= 0.5
+    empty = spark.createDataFrame([(None,), ("",)], "text string").select(toxicity.toxicity(F.col("text"), model).alias("score")).collect()
+    assert empty[0] == empty[1] and 0 <= empty[0].score <= 1
