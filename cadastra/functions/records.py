@@ -1,6 +1,6 @@
-"""Decoding of fixed-length mainframe fields held in a ``binary`` column.
+"""Decoding and encoding of fixed-length mainframe fields held in a ``binary`` column.
 
-All decoders are native Spark expressions (no Python UDF), so they run inside
+All of them are native Spark expressions (no Python UDF), so they run inside
 whole-stage code generation and only touch the bytes of the field they read.
 
 * text (``$CHARw.``): bytes decoded through a code page, blanks kept;
@@ -113,3 +113,28 @@ def strict_date(s: Column, fmt: str = "MM/dd/yyyy") -> Column:
     """``MM/DD/YYYY`` text (blanks stripped) to a date; NULL when malformed or not a real day."""
     t = F.trim(s)
     return F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(t, fmt))
+
+
+def text_bytes(t: Column, width: int, code_page: str = EBCDIC_US) -> Column:
+    """Text to ``width`` bytes of a code page, blanks after it; NULL when it is too long or has other characters."""
+    src, dst = _code_page_table(code_page)
+    fits = (F.length(t) <= width) & (F.translate(t, dst + "\0", "") == "")
+    return F.when(fits, F.encode(F.translate(F.rpad(t, width, " "), dst, src), "ISO-8859-1"))
+
+
+def _digits(v: Column, scale: int = 0) -> Column:
+    """Digits of a number's size, with ``scale`` implied decimals."""
+    return F.abs(v * F.lit(10 ** scale) if scale else v).cast(T.DecimalType(38, 0)).cast("string")
+
+
+def zoned_bytes(v: Column, width: int, scale: int = 0, code_page: str = EBCDIC_US) -> Column:
+    """Number to ``width`` digits with leading zeros and implied decimals; NULL when negative or too large."""
+    digits = _digits(v, scale)
+    return F.when((v >= 0) & (F.length(digits) <= width), text_bytes(F.lpad(digits, width, "0"), width, code_page))
+
+
+def packed_bytes(v: Column, width: int) -> Column:
+    """Number to a packed decimal of ``width`` bytes, sign C or D; NULL when too large."""
+    n = 2 * width - 1
+    digits = _digits(v)
+    return F.when(F.length(digits) <= n, F.unhex(F.concat(F.lpad(digits, n, "0"), F.when(v < 0, "D").otherwise("C"))))

@@ -9,13 +9,14 @@ the sum of the five unit counts, and each file's population.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.records import digits_only, strict_date
-from ..sources.layout import RECORD_LENGTH, Layout, load_layout
+from ..sources.layout import RECORD_LENGTH, Layout, decode_field, encode_field, load_layout
 
 PARCEL = load_layout("parcel")
 CONDO = load_layout("condo")
@@ -41,6 +42,37 @@ def decode_all(records: DataFrame, layout: Layout, fields: list[str] | None = No
     return pre.selectExpr(*keep, *[f"{layout.field_sql(n)} AS `{n}`" for n in names])
 
 
+def encode_all(values: DataFrame, layout: Layout, keep: tuple[str, ...] = ("rec_id", "file_name")) -> DataFrame:
+    """Fixed-length records (``rec``) from typed columns named as in the layout, the inverse of :func:`decode_all`.
+
+    A missing value becomes blanks. A record with a value that doesn't fit its field is NULL, never cut.
+    """
+    return values.select(*keep, F.concat(*[encode_field(F.col(f"`{f.name}`"), f) for f in layout.fields]).alias("rec"))
+
+
+def field_round_trip(records: DataFrame, layout: Layout = PARCEL) -> DataFrame:
+    """Per field: what becomes of its bytes when the records are decoded and written anew.
+
+    ``same`` counts records whose bytes come out as they were; ``rewritten`` those with the
+    same value in other bytes (blanks before digits, a written point, another sign nibble);
+    ``lost`` those whose bytes hold no value of the field's format, or that end
+    within or before it. Fields of one format share one expression, and the counts are
+    partial in every task, so the field rows never cross the shuffle.
+    """
+    items = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(f.name).alias("field"), F.lit(f.fmt).alias("format"),
+                               F.lit(f.width).alias("_w"), layout.raw(rec(), f.name).alias("rec"))
+                      for i, f in enumerate(layout.fields)])
+    shapes = {f.fmt: replace(f, pos=1) for f in layout.fields}
+    again = reduce(lambda c, f: c.when(F.col("format") == f.fmt, encode_field(decode_field(rec(), f), f)), shapes.values(), F)
+    known = reduce(lambda c, f: c.when(F.col("format") == f.fmt, decode_field(rec(), f).isNotNull()), shapes.values(), F)
+    whole = F.coalesce(F.length("rec") == F.col("_w"), F.lit(False))
+    same = whole & F.coalesce(again == rec(), F.lit(False))
+    return (records.select(F.inline(items)).groupBy("_i", "field", "format")
+            .agg(F.count_if(same).alias("same"), F.count_if(~same & whole & known).alias("rewritten"),
+                 F.count_if(~same & ~(whole & known)).alias("lost"))
+            .orderBy("_i").drop("_i"))
+
+
 def parcel_ids(records: DataFrame) -> DataFrame:
     """Distinct non-null parcel ids of the non-condo extract."""
     return (records.select(PARCEL.decode(rec(), "PID", "bigint").alias("pid"))

@@ -447,6 +447,11 @@ def zoned_field_profile(spark, base_dir):
     return R.zoned_field_profile(_t(spark, base_dir).parcel_records)
 
 
+def extract_round_trip(spark, base_dir):
+    """Per field of the non-condo extract: records whose bytes stay, change or are lost when it is written anew."""
+    return R.field_round_trip(_t(spark, base_dir).parcel_records)
+
+
 def condo_packed_field_profile(spark, base_dir):
     return R.packed_field_profile(_t(spark, base_dir).condo_records, R.CONDO)
 

@@ -69,6 +69,17 @@ def decode_field(rec: Column, f: Field, as_type: T.DataType | str | None = None,
     return R.zoned(raw, f.width, f.scale, code_page, as_type or f.spark_type)
 
 
+def encode_field(value: Column, f: Field, code_page: str = R.EBCDIC_US) -> Column:
+    """Bytes of one field from its typed value: blanks for a missing one, NULL for one that doesn't fit."""
+    if f.kind == "char":
+        own = R.text_bytes(value, f.width, code_page)
+    elif f.kind == "packed":
+        own = R.packed_bytes(value, f.width)
+    else:
+        own = R.zoned_bytes(value, f.width, f.scale, code_page)
+    return F.when(value.isNull(), F.lit(bytearray(" ".encode(code_page) * f.width))).otherwise(own)
+
+
 class Layout:
     """Ordered fields of one record type with decode expressions per field."""
 
