@@ -62,14 +62,18 @@ def field_round_trip(records: DataFrame, layout: Layout = PARCEL) -> DataFrame:
     items = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(f.name).alias("field"), F.lit(f.fmt).alias("format"),
                                F.lit(f.width).alias("_w"), layout.raw(rec(), f.name).alias("rec"))
                       for i, f in enumerate(layout.fields)])
-    shapes = {f.fmt: replace(f, pos=1) for f in layout.fields}
-    again = reduce(lambda c, f: c.when(F.col("format") == f.fmt, encode_field(decode_field(rec(), f), f)), shapes.values(), F)
-    known = reduce(lambda c, f: c.when(F.col("format") == f.fmt, decode_field(rec(), f).isNotNull()), shapes.values(), F)
-    whole = F.coalesce(F.length("rec") == F.col("_w"), F.lit(False))
-    same = whole & F.coalesce(again == rec(), F.lit(False))
-    return (records.select(F.inline(items)).groupBy("_i", "field", "format")
-            .agg(F.count_if(same).alias("same"), F.count_if(~same & whole & known).alias("rewritten"),
-                 F.count_if(~same & ~(whole & known)).alias("lost"))
+    shapes = {f.fmt: replace(f, pos=1) for f in layout.fields}.values()
+    by_format = lambda of: F.coalesce(*[F.when(F.col("format") == f.fmt, of(f)) for f in shapes])
+    keys = ["_i", "field", "format"]
+    # value and bytes are columns of their own, so that no expression holds the decoders more than once
+    decoded = records.select(F.inline(items)).select(
+        *keys, "rec", F.when(F.length("rec") == F.col("_w"), by_format(lambda f: decode_field(rec(), f).cast("string"))).alias("value"),
+        (F.length("rec") == F.col("_w")).alias("whole"))
+    again = decoded.select(*keys, F.col("value").isNotNull().alias("known"), F.coalesce(
+        F.col("whole") & (by_format(lambda f: encode_field(F.col("value").cast(f.spark_type), f)) == rec()), F.lit(False)).alias("same"))
+    same, known = F.col("same"), F.col("known")
+    return (again.groupBy(*keys).agg(F.count_if(same).alias("same"), F.count_if(~same & known).alias("rewritten"),
+                                     F.count_if(~same & ~known).alias("lost"))
             .orderBy("_i").drop("_i"))
 
 
