@@ -23,14 +23,18 @@ from .plans import archive as A
 from .plans import catalog as C
 from .plans import crosswalk as X
 from .plans import details as D
+from .plans import detail_refresh as U
 from .plans import dictionary as N
 from .plans import keys as K
 from .plans import lineage as L
 from .plans import loads as W
 from .plans import records as R
+from .plans.drift import extract_field_drift as compare_files
 from .plans.peers import value_peer_comparison as compare_with_peers
 from .plans.refresh import export_crosswalk, export_dictionary, rebuild_catalog
+from .plans.roll import assessment_roll_totals as total_roll
 from .sinks import OutputStore
+from .sources.extracts import write_record_files
 from .sources.tables import Tables
 from .streaming import refresh_log as S
 
@@ -452,6 +456,26 @@ def extract_round_trip(spark, base_dir):
     return R.field_round_trip(_t(spark, base_dir).parcel_records)
 
 
+def extract_field_drift(spark, base_dir):
+    """Distance of each numeric field's values between successive files of the archive."""
+    return compare_files(_t(spark, base_dir).parcel_archive)
+
+
+def assessment_roll_totals(spark, base_dir):
+    """Assessed, exempt and taxable totals by borough and tax class, with subtotals."""
+    t = _t(spark, base_dir)
+    return total_roll(t.parcel_records, t.condo_records)
+
+
+def extract_detail_refresh(spark, base_dir):
+    """The non-condo extract with today's floor areas, garages and hotel units, written as files and returned."""
+    t = _t(spark, base_dir)
+    store = OutputStore(spark)
+    anew = store.save_and_reload("parcel_extract_refreshed", U.refresh_details(t.parcel_records, t.parcel_subareas, t.parcel_outbuildings))
+    write_record_files(anew, store.new_version("parcel_extract_files"))
+    return anew.drop("file_name")
+
+
 def condo_packed_field_profile(spark, base_dir):
     return R.packed_field_profile(_t(spark, base_dir).condo_records, R.CONDO)
 
@@ -546,6 +570,14 @@ def refresh_log_incremental_load(spark, base_dir):
     return S.stream_incremental_load(spark, table_path(base_dir, "refresh_log"))
 
 
+def overdue_loads(spark, base_dir):
+    """Warehouse tables that went, or still go, without a production load for more than seven days."""
+    from .sources.tables import table_path
+    from .streaming.overdue import watch_loads
+    _t(spark, base_dir)
+    return watch_loads(spark, table_path(base_dir, "refresh_log"))
+
+
 def refresh_statistics_to_date(spark, base_dir):
     from .streaming.statistics import update_statistics
     log = _t(spark, base_dir).refresh_log

@@ -1,4 +1,4 @@
-"""Folders of extract files as they arrive: records of fixed length without separators, longer in later years.
+"""Folders of extract files: records of fixed length without separators, longer in later years.
 
 A file is split into tasks at record borders and read in parallel. Only a file
 whose last record is cut off is read in one piece, since the splitting reader
@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
+from pyarrow import fs as files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -95,3 +98,45 @@ def read_extracts(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionAll, (
         parcel_fields(read_extract_files(spark, folder, RECORD_LENGTHS[population])).select(F.lit(population).alias("population"), "*")
         for population, folder in folders.items()))
+
+
+def write_record_files(records: DataFrame, folder: str) -> list[str]:
+    """Write ``rec`` to one file for each ``file_name`` in a new ``folder``, in ``rec_id`` order with nothing between the records.
+
+    Spark's own writers put separators between records. Here a task streams each file
+    to a name of its own attempt, and only the attempts that Spark accepted are
+    given their final names, so a lost executor leaves no broken or double file.
+    A task holds one batch of records at a time. Returns the files' names.
+    """
+    spark = records.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    attempts = path(folder, "_attempts")
+    if fs.exists(path(folder)) or not fs.mkdirs(attempts):
+        raise FileExistsError(folder)
+    # Hadoop writes file:/x where others expect file:///x
+    root = re.sub(r"^(\w+):/(?!/)", r"\1:///", fs.makeQualified(attempts).toString())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = files.FileSystem.from_uri(root)
+        name, out, made = None, None, []
+        for batch in batches:
+            for own, rec in zip(batch.column("file_name").to_pylist(), batch.column("rec")):
+                if own != name:
+                    if out:
+                        out.close()
+                    name = own
+                    made.append((name, uuid.uuid4().hex))
+                    out = system.open_output_stream(f"{base}/{made[-1][1]}")
+                if rec.is_valid:
+                    out.write(rec.as_buffer())
+        if out:
+            out.close()
+        yield pa.RecordBatch.from_pylist([{"file_name": n, "attempt": a} for n, a in made], pa.schema([("file_name", pa.string()), ("attempt", pa.string())]))
+
+    written = (records.select("file_name", "rec_id", "rec").repartition("file_name").sortWithinPartitions("file_name", "rec_id")
+               .mapInArrow(write, "file_name string, attempt string").collect())
+    for file in written:
+        if not fs.rename(path(attempts, file.attempt), path(folder, file.file_name)):
+            raise OSError(f"{file.file_name} could not be put into {folder}")
+    return sorted(file.file_name for file in written)
