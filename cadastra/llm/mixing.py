@@ -95,11 +95,31 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 42) -> DataFrame:
     """The documents, with all their columns, each in as many rows as :func:`mix` gives it copies.
 
-    Rows of one id, source and size are alike to the mix; together they get their copies, dealt as evenly as whole rows allow.
+    Rows of one id, source and size are alike to the mix; together they get exactly
+    their copies, dealt as evenly as whole rows allow.
     """
-    key = [F.col("doc_id").cast("bigint"), F.col("source").cast("string"), word_count(F.col("text"))]
-    copies = (mix(docs, weights, share, most, seed).groupBy(F.xxhash64("doc_id", "source", "size").alias("mix_key"))
-              .agg(F.sum("copies").alias("taken"), F.count("*").alias("rows")))
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.xxhash64(*key).alias("mix_key"))
-    each = F.ceil(F.col("taken") / F.col("rows")).cast("int")
-    return (rows.join(copies.where("taken > 0"), "mix_key").select("doc", F.explode(F.array_repeat(F.lit(0), each)).alias("copy")).select("doc.*"))
+    key = F.xxhash64(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), word_count(F.col("text")))
+    copies = settled(mix(docs, weights, share, most, seed).groupBy(F.xxhash64("doc_id", "source", "size").alias("mix_key"))
+                     .agg(F.sum("copies").alias("taken"), F.count("*").alias("rows"))
+                     .select("mix_key", F.floor(F.col("taken") / F.col("rows")).cast("int").alias("each"), (F.col("taken") % F.col("rows")).alias("left")))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), key.alias("mix_key"))
+    mixed = rows.join(copies.where("each > 0"), "mix_key").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("each")))).select("doc.*")
+    uneven = copies.where("left > 0")
+    if uneven.isEmpty():
+        return mixed
+    return mixed.union(first_rows(rows.join(uneven, "mix_key"), "mix_key", "left").select("doc.*"))
+
+
+def first_rows(rows: DataFrame, key: str, wanted: str) -> DataFrame:
+    """As many rows of each ``key`` as its column ``wanted`` says.
+
+    Rows are numbered within the tasks that hold them, and only counts are added
+    up over tasks, so a key may have any number of rows.
+    """
+    at = F.monotonically_increasing_id()
+    placed = settled(rows).withColumn("at", at).withColumn("task", F.shiftright("at", 33))
+    counts = placed.groupBy(key, "task").agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(W.partitionBy(key).orderBy("task").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    return (placed.withColumn("place", F.row_number().over(W.partitionBy(key, "task").orderBy("at")))
+            .join(counts.select(key, "task", before.alias("before")), [key, "task"])
+            .where(F.col("before") + F.col("place") <= F.col(wanted)))

@@ -60,6 +60,14 @@ def test_mix_meets_targets_and_repeats_itself(spark, docs, rows):
     assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == {d: r.copies for d, r in got.items() if r.copies}
 
 
+def test_repeated_rows_share_their_copies(spark):
+    """Equal rows, spread over tasks, get together what the mix plans for them."""
+    rows = [(1, "three short words", None, "a", 17, None, None, None)] * 9
+    docs = spark.createDataFrame(rows, DOCS).repartition(4)
+    planned = mixing.mix(docs, share=1.22).agg(F.sum("copies")).first()[0]
+    assert planned % 9 and mixing.mix_documents(docs, share=1.22).count() == planned
+
+
 def test_targets_are_filled_by_weight(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 100)], "source string, source_size bigint")
     got = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 1.5, 2).collect()}
@@ -77,6 +85,16 @@ def test_fingerprint_tables_find_all_near_pairs(spark):
     assert len(found) == len(want) and {frozenset((bytes(r.a), bytes(r.b))) for r in found} == want
 
 
+def test_near_fingerprints_are_counted(spark):
+    rng = random.Random(3)
+    base = rng.getrandbits(128)
+    own = {base ^ sum(1 << b for b in rng.sample(range(128), rng.randint(0, 4))) for _ in range(60)} | {rng.getrandbits(128) for _ in range(40)}
+    want = {a: sum((a ^ b).bit_count() <= 4 for b in own) - 1 for a in own}
+    found = simhash.near_counts(spark.createDataFrame([(a.to_bytes(16, "big"),) for a in [*own, *own]], "print binary"), 4).collect()
+    assert {int.from_bytes(r.print, "big"): r.near for r in found} == {a: n for a, n in want.items() if n}
+    assert len(found) > 20
+
+
 def test_fingerprints_tell_likeness(spark, docs):
     prints = {r.doc_id: r.p for r in docs.select("doc_id", simhash.fingerprints(F.col("text")).alias("p")).collect()}
     assert prints[3] == prints[60] and prints[66] == prints[67] == bytes(16)
