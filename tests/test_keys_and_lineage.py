@@ -1,7 +1,11 @@
 """Search for keys, sources by shared columns and near names, against plain versions on hand-made and random rows."""
 
+import json
 import random
+import subprocess
+import sys
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -43,6 +47,33 @@ def test_missing_values_shift_no_key(spark):
     assert sorted(r.key_columns for r in smallest_keys(spark, {"t": t}).collect()) == ["a", "b"]
 
 
+def test_two_rows_of_many_rule_a_column_out(spark):
+    t = spark.range(20_000).selectExpr("id", "if(id = 17, 12345, id) near", "id % 100 a", "id div 100 b")
+    got = smallest_keys(spark, {"t": t.unionAll(t.where("id % 3 = 0"))}, 10).collect()
+    assert sorted(r.key_columns for r in got) == ["a, b", "id", "near, a", "near, b"]
+
+
+SEARCH = """
+import sys
+from pyspark.sql import SparkSession
+from cadastra.plans.keys import smallest_keys
+spark = SparkSession.builder.master("local[4]").config(map={
+    "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "4", "spark.eventLog.enabled": "true", "spark.eventLog.dir": "file://" + sys.argv[1],
+    "spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false"}).getOrCreate()
+t = spark.range(200_000).selectExpr("id", "sha1(string(id)) name", "id % 500 a", "id div 500 b")
+assert sorted(r.key_columns for r in smallest_keys(spark, {"t": t}, 1_000).collect()) == ["a, b", "id", "name"]
+spark.stop()
+"""
+
+
+def test_search_moves_few_bytes_of_each_row(tmp_path):
+    subprocess.run([sys.executable, "-c", SEARCH, str(tmp_path)], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    events = [json.loads(line) for p in tmp_path.iterdir() if not p.name.startswith(".") for line in p.open()]
+    tasks = [e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
+    moved = sum(m["Shuffle Write Metrics"]["Shuffle Bytes Written"] + m["Disk Bytes Spilled"] for m in tasks)
+    assert 0 < moved < 3 * 200_000 * 50  # three keys, each compared over all rows
+
+
 def test_candidates_lie_in_no_agreeing_set():
     assert open_candidates([], 3) == {1, 2, 4}
     assert open_candidates([0b011], 3) == {0b100}
