@@ -187,6 +187,15 @@ def test_ends_of_a_common_passage_are_dealt_out(spark):
     assert sum(sizes) > 2000 and max(sizes) < 2 * sum(sizes) / repeats.shuffle_partitions(texts)
 
 
+def test_each_group_of_marks_is_a_task_of_its_own(spark):
+    n = repeats.shuffle_partitions(spark.range(1))
+    passage = sentence(random.Random(6), 30)
+    texts = spark.createDataFrame([(i, f"{i} {passage}".encode()) for i in range(-5 * n, 20 * n)], "doc_id bigint, data binary")
+    marked = repeats.shared_marks(texts, 50).select(F.pmod("doc_id", F.lit(n)).alias("home"), F.spark_partition_id().alias("task"))
+    places = marked.distinct().collect()
+    assert len(places) == len({r.home for r in places}) == len({r.task for r in places}) == n
+
+
 def test_near_duplicates_by_hamming_tree(docs, rows):
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
