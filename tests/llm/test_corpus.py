@@ -187,6 +187,22 @@ def test_ends_of_a_common_passage_are_dealt_out(spark):
     assert sum(sizes) > 2000 and max(sizes) < 2 * sum(sizes) / repeats.shuffle_partitions(texts)
 
 
+def test_lines_that_repeat_within_a_text_are_compared_once(monkeypatch):
+    rng = random.Random(9)
+    texts = [f"{sentence(rng, 3)}{'-' * 3000}{'Same line. ' * 300}{sentence(rng, 3)}".encode() for _ in range(40)]
+    data, at = np.frombuffer(b"".join(texts), np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])]
+    text, first, size, _ = repeats.stretches(data, at, 50)
+    pieces = [data[a:a + n + 49].tobytes() for a, n in zip(first, size)]
+    compared = []
+    order = repeats.suffix_order
+    monkeypatch.setattr(repeats, "suffix_order", lambda part, length: compared.append(len(part)) or order(part, length))
+    ids = text // 2  # an id that comes twice doesn't repeat itself
+    got = {(i, a + k) for i, a, n in zip(*repeats.repeats_among(ids, size, b"".join(pieces), 50)) for k in range(n)}
+    seen: dict[bytes, int] = {}
+    assert got == {(i, k) for i, p in enumerate(pieces) for k in range(size[i]) if seen.setdefault(p[k:k + 50], ids[i]) < ids[i]}
+    assert len(got) > 0.9 * size.sum() and sum(compared) < 0.2 * len(data)
+
+
 def test_each_group_of_marks_is_a_task_of_its_own(spark):
     n = repeats.shuffle_partitions(spark.range(1))
     passage = sentence(random.Random(6), 30)
