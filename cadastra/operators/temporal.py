test_load_baseline: the log is shuffled once to find the load before

Symptom: The query shuffles five times as much as it reads.
Evidence: On 12 MB of log it wrote 60.5 MB of shuffle data. The production loads were made distinct twice, the test loads were looked through for repeats twice, each test load travelled with a second copy of its names and time, and the summary of the days shuffled both sides once more.
Fix: Both sides are shuffled once, by table and day; the rows and the summary of the days read that one shuffle. Only days with test loads get their earlier load back, and repeated log rows are dropped at the end.
Effect: at 1 GB of input CPU 316 -> 262 s, shuffle 0.67 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.17 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 134 -> 84 MB; at 6 GB of input CPU 791 -> 557 s, shuffle 4.07 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.02 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 293 -> 248 s, shuffle 0.61 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 134 -> 111 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,19 +16,21 @@ def latest_before(rows: DataFrame, events: DataFrame, keys: Sequence[str], time:
     or the row has no ``time``; keys compare exactly and a missing key matches nothing.
 
     Both sides meet within one ``span`` of time (a unit of ``date_trunc``) and
-    key. The latest event of the spans before comes from one row per key and
-    span, so a key with very many rows is dealt over as many groups as it has spans.
+    key, so a key with very many rows is dealt over as many groups as it has spans.
+    The latest event of the spans before comes from one row per key and span.
     """
-    columns = rows.columns
+    complete = reduce(Column.__and__, (F.col(c).isNotNull() for c in (*keys, time)))
     part = F.date_trunc(span, F.col(time)).alias("_span")
-    known = rows.where(F.col(time).isNotNull()).select(*keys, part, F.col(time).alias("_at"), F.lit(None).cast("timestamp").alias("_event"), F.struct(*columns).alias("_row"))
-    marks = (events.dropna(subset=[*keys, time]).select(*keys, part, F.col(time).alias("_at")).distinct()
-             .select("*", F.col("_at").alias("_event"), F.lit(None).cast(known.schema["_row"].dataType).alias("_row")))
-    both = known.unionAll(marks)
-    earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    carried = both.groupBy(*keys, "_span").agg(F.max("_event").alias("_last")).select(*keys, "_span", F.max("_last").over(earlier).alias("_carried"))
+    known = rows.where(complete).select(*keys, time, part, F.struct(*(c for c in rows.columns if c not in (*keys, time))).alias("_row"))
+    marks = events.where(complete).select(*keys, time, part, F.lit(None).cast(known.schema["_row"].dataType).alias("_row"))
+    # shuffled once: the rows and the summary of the spans read the same columns
+    both = known.unionAll(marks).repartition(*keys, "_span")
+    last = F.max(F.when(F.col("_row").isNull(), F.col(time)))
     # a range frame takes in the events at the same instant
-    upto = Window.partitionBy(*keys, "_span").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    within = both.withColumn("_within", F.max("_event").over(upto)).where("_row is not null")
-    found = within.join(carried, [*keys, "_span"], "left").select("_row.*", F.coalesce("_within", "_carried").alias(name))
-    return found.unionAll(rows.where(F.col(time).isNull()).select("*", F.lit(None).cast("timestamp").alias(name)))
+    upto = Window.partitionBy(*keys, "_span").orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = both.groupBy(*keys, "_span").agg(last.alias("_last"), F.count("_row").alias("_rows"))
+    carried = spans.withColumn("_carried", F.max("_last").over(earlier)).where("_rows > 0 and _carried is not null").select(*keys, "_span", "_carried")
+    found = both.withColumn("_within", last.over(upto)).where("_row is not null").join(carried, [*keys, "_span"], "left")
+    return (found.select(*keys, time, "_row.*", F.coalesce("_within", "_carried").alias(name)).select(*rows.columns, name)
+            .unionAll(rows.where(~complete).select("*", F.lit(None).cast("timestamp").alias(name))))

@@ -22,6 +22,8 @@ def test_load_baseline(refresh_log: DataFrame) -> DataFrame:
 
     A row that the log repeats counts once.
     """
-    tests = refresh_log.where(F.col("db_nm").isin(TEST_DATABASES)).select("log_id", "db_nm", "schema_nm", "table_nm", "ts_refresh").dropDuplicates(["log_id"])
+    tests = refresh_log.where(F.col("db_nm").isin(TEST_DATABASES)).select("log_id", "db_nm", "schema_nm", "table_nm", "ts_refresh")
     found = latest_before(tests, production_loads(refresh_log), ["schema_nm", "table_nm"], "ts_refresh", "prod_refresh")
+    # few rows repeat: they are looked for after the shuffle only
+    found = found.repartition("log_id").dropDuplicates(["log_id"])
     return found.withColumn("lag_seconds", F.floor((F.unix_micros("ts_refresh") - F.unix_micros("prod_refresh")) / 1_000_000))

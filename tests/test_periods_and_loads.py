@@ -10,6 +10,7 @@ from cadastra import queries as Q
 from cadastra.operators.temporal import latest_before
 from cadastra.plans.archive import archived_values, property_value_periods
 from cadastra.plans.crosswalk import crosswalk_base, history_key_inference, warehouse_crosswalk
+from cadastra.plans.loads import test_load_baseline as load_baseline
 
 from .test_gaps_and_history import record
 
@@ -68,6 +69,31 @@ def test_latest_before_equals_a_plain_search(spark, span):
         i: max((t for key, t in events if k is not None and key == k and t and at and t <= at), default=None) for i, k, at in rows}
 
 
+def test_latest_before_shuffles_its_input_once(spark, tmp_path):
+    at = [dt.datetime(2024, 3, day, 12) for day in (1, 2, 3)]
+    frames = []
+    for name, times in (("rows", at), ("events", at[:1] * 2)):
+        spark.createDataFrame([(t.day, "a", t) for t in times], "id int, k string, at timestamp").write.parquet(f"{tmp_path}/{name}")
+        frames.append(spark.read.parquet(f"{tmp_path}/{name}"))
+    joins = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = latest_before(*frames, ["k"], "at", "last")
+        assert sorted(found.collect()) == [(t.day, "a", t, at[0]) for t in at]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joins)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # the input, one row for each key and span, and the same again for the join
+    assert plan.count("- Exchange ") == 3 and plan.count("ReusedExchange") == 1
+
+
+def test_a_repeated_load_counts_once(spark):
+    at = dt.datetime(2024, 3, 2, 12)
+    log = [(1, "EDWDEV", "S", None, "T", at), (2, "EDWQA", "S", None, "T", None), (3, "EDWPRD", "S", None, "T", at - dt.timedelta(days=1)), (4, "EDWDEV", "S", "P", "U", at)]
+    got = load_baseline(spark.createDataFrame(log * 3, "log_id bigint, db_nm string, schema_nm string, project_nm string, table_nm string, ts_refresh timestamp"))
+    assert sorted((r.log_id, r.prod_refresh, r.lag_seconds) for r in got.collect()) == [(1, log[2][-1], 86400), (2, None, None), (4, None, None)]
+
+
 def test_history_keys_of_views_without_a_date(spark):
     rows = [("VW_CAMA_LAND", day("2024-01-01"), "LAND", 2, "LN", "PID", "CAMA", "PID, SIZE", "LAND"),
             ("VW_CAMA_LAND_HIST", day("2024-01-02"), None, 3, None, None, "CAMA", "PID, SIZE, DATE_KEY", "LAND"),
