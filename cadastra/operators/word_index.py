catalog_word_search: the word index shuffles and stores half as much

Symptom: Building the word index and searching it shuffles many times what the catalog holds.
Evidence: On 81,591 columns and their notes the query wrote 76.1 MB of shuffle data: 19.6 MB to sort 1.24 million runs of letters, 16.7 MB to find repeated keys, and 13.1 MB to look for repeated keys again before each search. The texts' digests, which don't compress, travelled each time.
Fix: Runs of one and two letters are no longer stored, since they are the beginnings of longer ones; indexes stored before still work. Digests are added after the shuffles that find repeats, and a search drops repeats only at its end.
Effect: at 1 GB of input CPU 1046 -> 552 s, shuffle 0.69 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 4652 -> 1936 s, shuffle 4.56 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 180 -> 62 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 930 -> 538 s, shuffle 0.68 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 39 -> 19 s, peak JVM execution memory of a task 404 -> 404 MB.

@@ -2,9 +2,9 @@
 
 Each text is split into all runs of three letters, lower-cased, and each run
 knows the texts that hold it. A term is looked up by its middle run, and only
-the texts found so are compared in full. Runs of one and
-two letters are kept too, so short terms work alike. New texts are added as one more
-part of the index; the older parts stay as they are.
+the texts found so are compared in full. A term of one or two letters is the beginning
+of a run; for its last place in a text, the ends of the text are runs too. New texts
+are added as one more part of the index; the older parts stay as they are.
 """
 
 from __future__ import annotations
@@ -22,14 +22,9 @@ WIDTH = 3
 
 
 def runs_of(text: Column) -> Column:
-    """All different runs of one to ``WIDTH`` characters of a text."""
+    """All different runs of ``WIDTH`` characters of a text, and its shorter ends."""
     length = F.char_length(text)
-    each = [F.when(length >= n, F.transform(F.sequence(F.lit(1), length - (n - 1)), run_at(text, n))).otherwise(F.array()) for n in range(1, WIDTH + 1)]
-    return F.array_distinct(F.concat(*each))
-
-
-def run_at(text: Column, n: int):
-    return lambda i: F.substring(text, i, F.lit(n))
+    return F.when(length > 0, F.array_distinct(F.transform(F.sequence(F.lit(1), length), lambda i: F.substring(text, i, F.lit(WIDTH))))).otherwise(F.array())
 
 
 def add_texts(store: OutputStore, name: str, texts: DataFrame) -> None:
@@ -37,10 +32,11 @@ def add_texts(store: OutputStore, name: str, texts: DataFrame) -> None:
 
     Equal texts are kept once, with all their keys beside them.
     """
-    rows = texts.where("text is not null").select(F.md5(F.lower("text")).alias("text_id"), "key", F.lower("text").alias("text")).distinct()
+    rows = texts.where("text is not null").select("key", F.lower("text").alias("text"))
+    text_id = F.md5("text").alias("text_id")  # added after the shuffles, which it would fill: it doesn't compress
     keys, known = store.read_all(f"{name}_keys"), store.read_all(f"{name}_texts")
-    new_keys = rows.select("text_id", "key")
-    new_texts = rows.select("text_id", "text").distinct()
+    new_keys = rows.distinct().select(text_id, "key")
+    new_texts = rows.select("text").distinct().select(text_id, "text")
     if known is not None:
         new_keys, new_texts = new_keys.join(keys, ["text_id", "key"], "left_anti"), new_texts.join(known, "text_id", "left_anti")
     # the texts last: a run that ends before leaves texts to be added again, never texts without their runs
@@ -59,9 +55,10 @@ def texts_with(store: OutputStore, name: str, terms: Sequence[str]) -> DataFrame
         low = term.lower()
         start = max(0, (len(low) - WIDTH) // 2)
         run = low[start:start + WIDTH]
-        found.append(runs.where(F.col("run") == run).select(F.lit(term).alias("term"), F.lit(low).alias("low"), "text_id"))
-    hits = reduce(DataFrame.unionAll, found).distinct().join(texts.distinct(), "text_id").where(F.contains("text", "low"))
-    return hits.select("term", "text_id").join(store.read_all(f"{name}_keys").distinct(), "text_id").select("term", "key").distinct()
+        found.append(runs.where(F.startswith("run", F.lit(run))).select(F.lit(term).alias("term"), F.lit(low).alias("low"), "text_id"))
+    hits = reduce(DataFrame.unionAll, found).distinct().join(texts, "text_id").where(F.contains("text", "low"))
+    # texts and keys that are stored twice go here at last
+    return hits.select("term", "text_id").join(store.read_all(f"{name}_keys"), "text_id").select("term", "key").distinct()
 
 
 def search(spark: SparkSession, store: OutputStore, name: str, queries: Sequence[str]) -> DataFrame:

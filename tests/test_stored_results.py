@@ -51,6 +51,18 @@ def test_word_index_finds_what_a_scan_finds(spark, store):
     assert got == {(q, k) for q in queries for k, ts in own.items() if all(any(term.lower() in t for t in ts) for term in q.split())}
 
 
+def test_word_index_keeps_one_run_for_each_place(spark, store):
+    texts = spark.createDataFrame([(1, "PARCEL"), (1, "parcel"), (2, "Parcel"), (3, ""), (4, None), (5, "id"), (5, "id")], "key int, text string")
+    word_index.add_texts(store, "w", texts)
+    runs = store.read_all("w_runs")
+    assert sorted(r.run for r in runs.collect()) == ["arc", "cel", "d", "el", "id", "l", "par", "rce"]
+    assert (store.read_all("w_texts").count(), store.read_all("w_keys").count()) == (3, 4)
+    store.write_parquet("w_texts", store.read_all("w_texts"))  # texts that two runs added at once
+    store.write_parquet("w_keys", store.read_all("w_keys"))
+    got = word_index.texts_with(store, "w", ["EL", "l", "rce", "d", "arcel", "x"]).collect()
+    assert sorted(map(tuple, got)) == [("EL", 1), ("EL", 2), ("arcel", 1), ("arcel", 2), ("d", 5), ("l", 1), ("l", 2), ("rce", 1), ("rce", 2)]
+
+
 def test_catalog_search_equals_a_scan(spark, sf0001):
     columns, notes = (spark.read.parquet(f"{sf0001}/{n}.parquet").collect() for n in ("src_columns", "field_notes"))
     plain = lambda *names: tuple(n.strip(" ").upper() for n in names)
